@@ -26,21 +26,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _wrapped(t: Column) -> tuple[Column, Column]:
+    digest = F.sha2(t, 256)
+    return F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), digest, F.lit('"]'))), digest
+
+
 def is_strict_json(text: Column | str) -> Column:
     """True when ``text``, apart from surrounding white space, is one JSON value."""
-    t = _col(text)
-    digest = F.sha2(t, 256)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), digest, F.lit('"]')))
+    wrapped, digest = _wrapped(_col(text))
     return F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == digest, F.lit(False))
 
 
 def parse_strict(text: Column | str) -> Column:
     """The parsed VARIANT of ``text`` when it is exactly one JSON value, else null.
 
-    A parsed JSON ``null`` is a VARIANT null, which is not a SQL null.
+    The text is parsed once, inside the wrapping array. A parsed JSON ``null``
+    is a VARIANT null, which is not a SQL null.
     """
-    t = _col(text)
-    return F.when(is_strict_json(t), F.try_parse_json(t))
+    wrapped, digest = _wrapped(_col(text))
+    ok = F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == digest, F.lit(False))
+    return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def json_type(v: Column) -> Column:
