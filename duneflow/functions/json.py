@@ -80,9 +80,14 @@ def field_boolean(v: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(f) == "BOOLEAN", F.try_variant_get(f, "$", "boolean"))
 
 
+def strip_space(s: Column) -> Column:
+    """``s`` without leading and trailing Unicode white space."""
+    return F.regexp_replace(s, r"(?U)^\s+|\s+$", "")
+
+
 def numeric_text(s: Column) -> Column:
     """A string that reads as a number after trimming, as a double; else null."""
-    trimmed = F.trim(s)
+    trimmed = strip_space(s)
     return F.when(trimmed.rlike(NUMERIC_TEXT), trimmed.try_cast("double"))
 
 
