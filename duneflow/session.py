@@ -18,7 +18,11 @@ from pyspark.sql import SparkSession
 #  - Timestamps are rendered and bucketed in UTC.
 #  - Adaptive execution re-plans joins, coalesces small shuffle partitions and
 #    splits skewed join partitions at run time.
+#  - Streaming state (seen ids, running totals) lives in RocksDB, off the JVM
+#    heap, so it can grow beyond executor memory.
 SQL_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
