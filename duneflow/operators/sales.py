@@ -14,6 +14,17 @@ from pyspark.sql import functions as F
 
 from duneflow.functions.dates import iso_day, month_start
 
+# Sums of doubles differ in their last bits with the order of summation (and
+# so with partitioning). Rankings compare sums rounded to this many decimals,
+# so float noise never overrides the stated tie-break; reported values are
+# not rounded.
+RANK_DECIMALS = 6
+
+
+def _by_sum(name: str) -> Column:
+    return F.round(F.col(name), RANK_DECIMALS).desc_nulls_last()
+
+
 # Columns of the wide table, in order.
 WIDE_COLUMNS = ("order_id", "customer_id", "customer_name", "email", "country",
                 "product", "amount", "order_date")
@@ -24,14 +35,14 @@ SPEND_BY_CUSTOMER_SQL = """
 SELECT customer_name, country, COUNT(*) AS orders, SUM(amount) AS total_spent
 FROM {table}
 GROUP BY customer_name, country
-ORDER BY total_spent DESC NULLS LAST, customer_name ASC NULLS LAST, country ASC NULLS LAST
+ORDER BY ROUND(total_spent, 6) DESC NULLS LAST, customer_name ASC NULLS LAST, country ASC NULLS LAST
 """
 
 REVENUE_BY_COUNTRY_SQL = """
 SELECT country, SUM(amount) AS revenue
 FROM {table}
 GROUP BY country
-ORDER BY revenue DESC NULLS LAST, country ASC NULLS LAST
+ORDER BY ROUND(revenue, 6) DESC NULLS LAST, country ASC NULLS LAST
 """
 
 ORDERS_BY_DATE_SQL = """
@@ -54,14 +65,14 @@ def wide_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def revenue_by_country(wide: DataFrame) -> DataFrame:
     """Sum of non-null amounts per country, largest first."""
     return (wide.groupBy("country").agg(F.sum("amount").alias("revenue"))
-            .orderBy(F.col("revenue").desc_nulls_last(), F.col("country").asc_nulls_last()))
+            .orderBy(_by_sum("revenue"), F.col("country").asc_nulls_last()))
 
 
 def spend_by_customer(wide: DataFrame) -> DataFrame:
     """Order count and total per (customer name, country), largest total first."""
     return (wide.groupBy("customer_name", "country")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("total_spent"))
-            .orderBy(F.col("total_spent").desc_nulls_last(),
+            .orderBy(_by_sum("total_spent"),
                      F.col("customer_name").asc_nulls_last(), F.col("country").asc_nulls_last()))
 
 
@@ -143,7 +154,7 @@ def top_customers_per_country(wide: DataFrame, k: int = 3, slices: int = 64) ->
     """
     spent = (wide.where(F.col("country").isNotNull())
              .groupBy("country", "customer_id").agg(F.sum("amount").alias("total_spent")))
-    order = [F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc()]
+    order = [_by_sum("total_spent"), F.col("customer_id").asc()]
     sliced = spent.withColumn("slice", F.pmod(F.xxhash64("customer_id"), F.lit(slices)))
     first = (sliced.withColumn("r", F.row_number().over(
         Window.partitionBy("country", "slice").orderBy(*order))).where(F.col("r") <= k))
@@ -222,7 +233,7 @@ def product_revenue(orders: DataFrame) -> DataFrame:
     return (orders.groupBy("product")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue"),
                  F.avg("amount").alias("avg_amount"))
-            .orderBy(F.col("revenue").desc_nulls_last(), F.col("product").asc_nulls_last()))
+            .orderBy(_by_sum("revenue"), F.col("product").asc_nulls_last()))
 
 
 def revenue_by_country_month(wide: DataFrame) -> DataFrame:

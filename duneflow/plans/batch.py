@@ -71,7 +71,8 @@ def sales_reports_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, report in reports.items():
         write_parquet(report, f"{run}/reports/{name}")
     return (spark.read.parquet(f"{run}/reports/revenue_by_country")
-            .orderBy(F.col("revenue").desc_nulls_last(), F.col("country").asc_nulls_last()))
+            .orderBy(F.round("revenue", sales.RANK_DECIMALS).desc_nulls_last(),
+                     F.col("country").asc_nulls_last()))
 
 
 def materialize(spark: SparkSession, sql: str, location: str) -> tuple[str, DataFrame]:

@@ -6,4 +6,4 @@ WITH wide AS (
 )
 SELECT country, SUM(amount) AS revenue
 FROM wide GROUP BY country
-ORDER BY revenue DESC NULLS LAST, country ASC NULLS LAST
+ORDER BY ROUND(revenue, 6) DESC NULLS LAST, country ASC NULLS LAST

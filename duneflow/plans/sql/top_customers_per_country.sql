@@ -10,7 +10,7 @@ spent AS (
 ),
 ranked AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY country
-                               ORDER BY total_spent DESC NULLS LAST, customer_id ASC) AS rank
+                               ORDER BY ROUND(total_spent, 6) DESC NULLS LAST, customer_id ASC) AS rank
   FROM spent
 )
 SELECT country, CAST(rank AS INTEGER) AS rank, customer_id, total_spent FROM ranked WHERE rank <= 3
