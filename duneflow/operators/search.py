@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from duneflow.functions.json import field_string
 from duneflow.functions.text import tokens
+from duneflow.operators.messages import payload_of
 
 K1 = 1.2
 B = 0.75
@@ -41,6 +42,19 @@ def document_text(docs: DataFrame) -> DataFrame:
     return docs.select("index_name", "doc_id", text.alias("text"))
 
 
+def message_text(messages: DataFrame, index_name: str = "messages") -> DataFrame:
+    """(index_name, doc_id, text) of distinct messages: the doc id is the
+    message id and the text joins the payload's top-level string values (the
+    raw body for a body that is not JSON)."""
+    payload, _ = payload_of(F.col("body"))
+    members = F.map_values(F.try_variant_get(payload, "$", "map<string,variant>"))
+    strings = F.filter(members, lambda m: F.schema_of_variant(m) == "STRING")
+    text = F.array_join(F.transform(strings, lambda m: F.try_variant_get(m, "$", "string")), " ")
+    distinct = messages.dropDuplicates(["message_id"])
+    return distinct.select(F.lit(index_name).alias("index_name"), F.col("message_id").alias("doc_id"),
+                           F.coalesce(text, F.lit("")).alias("text"))
+
+
 def tokenized(texts: DataFrame) -> DataFrame:
     return texts.select("index_name", "doc_id", tokens(F.col("text")).alias("tokens"))
 

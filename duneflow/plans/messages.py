@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from duneflow.operators import documents as docs_op
 from duneflow.operators import messages as msg
+from duneflow.operators import search
 from duneflow.session import new_run_folder
-from duneflow.sources.tables import doc_puts, queue_messages, shop_customers, shop_orders
+from duneflow.sources.tables import (doc_puts, queue_messages, search_requests, shop_customers,
+                                     shop_orders)
 
 
 def parse_json_or_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,3 +66,11 @@ def customer_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("customer_id", F.coalesce("orders", zero).alias("orders"), "spent",
                          F.coalesce("events", zero).alias("events"),
                          F.coalesce("open_tickets", zero).alias("open_tickets"))
+
+
+def search_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every saved search request run against the queue's messages as one
+    index of documents (the words of their string values), ranked by BM25."""
+    toks = search.tokenized(search.message_text(queue_messages(spark, tables_dir)))
+    requests = search_requests(spark, tables_dir).withColumn("index_name", F.lit("messages"))
+    return search.rank_hits(search.score_hits(toks, requests), requests)
