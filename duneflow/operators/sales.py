@@ -284,3 +284,39 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     return one.select(F.lit(table_name).alias("table_name"), "rows",
                       F.inline(F.array(*entries))).select(
         "table_name", "column_name", "rows", "nulls", "empties", "distinct_values")
+
+
+def order_id_conflicts(orders: DataFrame) -> DataFrame:
+    """Order ids held by two or more order rows: how many rows and how many
+    distinct versions (a corrected amount is a second version)."""
+    versions = orders.groupBy("order_id", "customer_id", "product", "amount", "order_date").agg(
+        F.count(F.lit(1)).alias("copies"))
+    return (versions.groupBy("order_id")
+            .agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("versions"))
+            .where(F.col("copies") > 1))
+
+
+def order_date_formats(orders: DataFrame) -> DataFrame:
+    """Orders per spelling of the order date (iso, slashed, dotted, empty,
+    null, other), with how many of them name a valid ``yyyy-MM-dd`` day."""
+    d = F.col("order_date")
+    form = (F.when(d.isNull(), F.lit("null")).when(d == "", F.lit("empty"))
+            .when(d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.lit("yyyy-MM-dd"))
+            .when(d.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"), F.lit("yyyy/MM/dd"))
+            .when(d.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"), F.lit("dd.MM.yyyy"))
+            .otherwise(F.lit("other")))
+    return orders.groupBy(form.alias("form")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count(iso_day(d)).alias("valid_days"))
+
+
+def near_miss_customer_ids(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders whose customer id names no customer exactly but does once both
+    sides are trimmed and upper-cased: (order_id, customer_id,
+    candidate_id), one row per candidate customer id."""
+    def norm(c: Column) -> Column:
+        return F.upper(F.trim(c))
+    dropped = unmatched_orders(orders, customers).where(F.col("customer_id").isNotNull())
+    known = (customers.select(F.col("customer_id").alias("candidate_id")).distinct()
+             .withColumn("key", norm(F.col("candidate_id"))))
+    return (dropped.withColumn("key", norm(F.col("customer_id"))).join(known, "key")
+            .select("order_id", "customer_id", "candidate_id"))

@@ -106,3 +106,19 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data-quality profile of the customer and order tables."""
     return sales.column_profile(shop_customers(spark, tables_dir), "shop_customers").unionByName(
         sales.column_profile(shop_orders(spark, tables_dir), "shop_orders"))
+
+
+def order_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids repeated in the order table, with copies and versions."""
+    return sales.order_id_conflicts(shop_orders(spark, tables_dir))
+
+
+def order_date_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per spelling of the order date."""
+    return sales.order_date_formats(shop_orders(spark, tables_dir))
+
+
+def near_miss_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose customer id matches a customer only after trim and case-fold."""
+    return sales.near_miss_customer_ids(shop_orders(spark, tables_dir),
+                                        shop_customers(spark, tables_dir))
