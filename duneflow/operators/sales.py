@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duneflow.functions.dates import iso_day, month_start
+from duneflow.session import checkpoint_root
 
 # Sums of doubles differ in their last bits with the order of summation (and
 # so with partitioning). Rankings compare sums rounded to this many decimals,
@@ -177,13 +178,17 @@ def customer_running_spend(wide: DataFrame, partitions: int | None = None) -> Da
        partition holds a contiguous slice of every customer's sequence and
        equal keys share a partition;
     2. running sums within (partition, customer), plus that slice's total;
+       this is checkpointed, so the partition each row was given is fixed
+       once and both uses below read the same assignment;
     3. for each (partition, customer), the sum of the customer's slices in
        earlier partitions. Only the first customer of a partition can have
        earlier slices, so this offset table has at most one row per partition
        and is broadcast;
     4. add the offset to the local running sum.
     """
-    n = partitions or int(wide.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = wide.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
     date_order = F.col("order_date").asc_nulls_last()
     rows = wide.select("customer_id", "order_id", "order_date", "amount")
     ranged = (rows.repartitionByRange(n, F.col("customer_id").asc(), date_order,
@@ -193,7 +198,8 @@ def customer_running_spend(wide: DataFrame, partitions: int | None = None) -> Da
     running_w = slice_w.orderBy(date_order, F.col("order_id").asc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = (ranged.withColumn("local_total", F.sum("amount").over(running_w))
-             .withColumn("slice_total", F.sum("amount").over(slice_w)))
+             .withColumn("slice_total", F.sum("amount").over(slice_w))
+             .checkpoint(eager=True))
     slices = local.groupBy("part", "customer_id").agg(F.max("slice_total").alias("slice_total"))
     earlier = Window.partitionBy("customer_id").orderBy("part").rowsBetween(
         Window.unboundedPreceding, -1)

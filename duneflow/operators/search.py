@@ -86,20 +86,29 @@ def query_terms(requests: DataFrame) -> DataFrame:
 
 
 def top_per_group(df: DataFrame, group: list[str], order: list[Column], k: Column | int,
-                  rank_name: str = "rank", slice_on: str = "doc_id", slices: int = 32) -> DataFrame:
+                  rank_name: str = "rank", slice_on: str = "doc_id", slices: int = 32,
+                  count_name: str | None = None) -> DataFrame:
     """Rows ranked 1..k within each group, by ``order`` (which must be total).
 
     Round one ranks within ``slices`` hash slices of a group and keeps k per
     slice; round two ranks the survivors. The top k survivors are the top k
-    of the group.
+    of the group. With ``count_name``, each kept row also carries the number
+    of rows of its whole group: round one counts each slice, and round two
+    adds the counts carried by each slice's first row.
     """
     limit = k if isinstance(k, Column) else F.lit(k)
     sliced = df.withColumn("_slice", F.pmod(F.xxhash64(slice_on), F.lit(slices)))
-    first = (sliced.withColumn("_r", F.row_number().over(
-        Window.partitionBy(*group, "_slice").orderBy(*order))).where(F.col("_r") <= limit))
-    ranked = first.withColumn(rank_name, F.row_number().over(
-        Window.partitionBy(*group).orderBy(*order)))
-    return ranked.where(F.col(rank_name) <= limit).drop("_slice", "_r")
+    by_slice = Window.partitionBy(*group, "_slice")
+    first = sliced.withColumn("_r", F.row_number().over(by_slice.orderBy(*order)))
+    if count_name:
+        first = first.withColumn("_n", F.count(F.lit(1)).over(by_slice))
+    first = first.where(F.col("_r") <= limit)
+    by_group = Window.partitionBy(*group)
+    ranked = first.withColumn(rank_name, F.row_number().over(by_group.orderBy(*order)))
+    if count_name:
+        ranked = ranked.withColumn(count_name, F.sum(
+            F.when(F.col("_r") == 1, F.col("_n")).otherwise(F.lit(0))).over(by_group))
+    return ranked.where(F.col(rank_name) <= limit).drop("_slice", "_r", "_n")
 
 
 def score_hits(toks: DataFrame, requests: DataFrame, stats: DataFrame | None = None) -> DataFrame:
@@ -122,16 +131,16 @@ def score_hits(toks: DataFrame, requests: DataFrame, stats: DataFrame | None = N
 
 def rank_hits(hits: DataFrame, requests: DataFrame) -> DataFrame:
     """Top ``size`` hits per request (null size: 10) with the true hit count:
-    (request_id, rank, doc_id, score, total_hits). Scores are compared after
+    (request_id, rank, doc_id, score, total_hits). The count is taken in the
+    same ranking pass, so hits are scored once. Scores are compared after
     rounding to 10 decimals so float summation noise does not break ties
     that doc_id should break."""
-    totals = hits.groupBy("request_id").agg(F.count(F.lit(1)).alias("total_hits"))
     sized = hits.join(requests.select("request_id", F.coalesce("size", F.lit(DEFAULT_SIZE))
                                       .alias("size")), "request_id")
     order = [F.round("score", 10).desc(), F.col("doc_id").asc()]
-    top = top_per_group(sized, ["request_id"], order, F.col("size"))
-    return top.join(totals, "request_id").select(
-        "request_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score", "total_hits")
+    top = top_per_group(sized, ["request_id"], order, F.col("size"), count_name="total_hits")
+    return top.select("request_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score",
+                      F.col("total_hits").cast("bigint").alias("total_hits"))
 
 
 def batch_search(docs: DataFrame, requests: DataFrame) -> DataFrame:

@@ -31,10 +31,10 @@ def put_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_all(docs: DataFrame, size: int = MATCH_ALL_SIZE) -> DataFrame:
     """Per index, the ``size`` smallest ids with their source, and the true
     number of current documents of the index."""
-    totals = docs.groupBy("index_name").agg(F.count(F.lit(1)).alias("total"))
-    first = search.top_per_group(docs, ["index_name"], [F.col("doc_id").asc()], size, "_rank")
-    return first.join(totals, "index_name").select(
-        "index_name", "doc_id", F.col("doc").alias("source"), "total")
+    first = search.top_per_group(docs, ["index_name"], [F.col("doc_id").asc()], size, "_rank",
+                                 count_name="total")
+    return first.select("index_name", "doc_id", F.col("doc").alias("source"),
+                        F.col("total").cast("bigint").alias("total"))
 
 
 def search_match_all(spark: SparkSession, tables_dir: str) -> DataFrame:
