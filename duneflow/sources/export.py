@@ -9,7 +9,7 @@ breaks do not split rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _OPTIONS = {
@@ -20,9 +20,31 @@ _OPTIONS = {
 }
 
 
+def plain_number(x: Column) -> Column:
+    """A double as plain decimal text (``10000000`` rather than ``1.0E7``).
+
+    The shortest text of the double is re-read as a decimal with 18 places
+    and trailing zeros are dropped; where that would not read back as the
+    same double (very large or very small values, NaN, infinities) the
+    shortest text is kept as it is.
+    """
+    shortest = x.cast("string")
+    dec = shortest.try_cast("decimal(38,18)")
+    plain = F.regexp_replace(F.regexp_replace(dec.cast("string"), r"(\.[0-9]*?)0+$", "$1"),
+                             r"\.$", "")
+    exact = dec.isNotNull() & (dec.cast("double") == x)
+    return F.when(exact, plain).otherwise(shortest)
+
+
 def as_text(df: DataFrame) -> DataFrame:
-    """Every column cast to text, null as the empty string."""
-    return df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in df.columns])
+    """Every column as text, null as the empty string; doubles as plain
+    decimals."""
+    cells = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        text = plain_number(c) if f.dataType.typeName() in ("double", "float") else c.cast("string")
+        cells.append(F.coalesce(text, F.lit("")).alias(f.name))
+    return df.select(*cells)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
