@@ -155,15 +155,17 @@ def publish_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish orders, make ``sales_db`` current and read the table under its
-    three-part name. Bare and two-part names resolve to the same table."""
+    three-part name. The bare and two-part names must resolve, through the
+    catalog, to the same table."""
     publish_orders(spark, tables_dir, new_run_folder(spark, "scan-catalog"))
     spark.catalog.setCurrentDatabase(DEFAULT_DATABASE)
     spark.catalog.refreshTable("orders")
-    bare, qualified = spark.table("orders"), spark.table(f"{DEFAULT_DATABASE}.orders")
-    full = spark.table(f"spark_catalog.{DEFAULT_DATABASE}.orders")
-    if bare.inputFiles() != full.inputFiles() or qualified.inputFiles() != full.inputFiles():
-        raise RuntimeError("table names resolve to different tables")
-    return full
+    names = ("orders", f"{DEFAULT_DATABASE}.orders", f"spark_catalog.{DEFAULT_DATABASE}.orders")
+    resolved = {(t.catalog, tuple(t.namespace or ()), t.name)
+                for t in (spark.catalog.getTable(n) for n in names)}
+    if len(resolved) != 1:
+        raise RuntimeError(f"table names resolve to different tables: {sorted(resolved)}")
+    return spark.table(names[-1])
 
 
 def insert_orders_sql(spark: SparkSession, tables_dir: str) -> DataFrame:

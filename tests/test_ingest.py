@@ -187,3 +187,110 @@ def test_scan_json_infers_columns(spark, landed):
     assert {"order_id", "amount", "customer_id"} <= set(df.columns)
     assert df.count() == 8
     assert df.where(F.col("order_id") == "O1").count() == 2
+
+
+def odd_landed():
+    import duckdb
+    return duckdb.sql(f"SELECT file_name, line_no, line FROM read_parquet('{ODD}/landed_lines.parquet')"
+                      ).fetchall()
+
+
+def odd_mapping():
+    import duckdb
+    rows = duckdb.sql(f"SELECT * FROM read_parquet('{ODD}/column_mappings.parquet')").fetchall()
+    cols = ("table_name", "position", "source_name", "source_type", "target_name", "target_type")
+    return specs_from_rows([dict(zip(cols, r)) for r in rows])
+
+
+def brute_ingest(lines, specs, skip_dot=True):
+    typed, rejected = {t: [] for t in specs}, []
+    for name, line_no, line in lines:
+        parts = name.split("/")
+        if len(parts) != 3 or parts[0] != "raw" or parts[1] not in specs or not parts[2].endswith(".json"):
+            continue
+        if parts[2].startswith("_") or (skip_dot and parts[2].startswith(".")):
+            continue
+        if line.strip() == "":
+            continue
+        v = strict(line)
+        if v is FAIL or not isinstance(v, dict):
+            rejected.append((parts[1], name, line_no, line))
+            continue
+        typed[parts[1]].append(tuple(
+            number_at(v, c.source_name) if c.target_type == "double" else text_at(v, c.source_name)
+            for c in specs[parts[1]].columns))
+    return typed, rejected
+
+
+def test_ingest_odd_tables_match_brute_force(spark, scratch):
+    specs = odd_mapping()
+    raw = f"{scratch}/raw"
+    rz.land_raw_files(spark.read.parquet(f"{ODD}/landed_lines.parquet"), raw)
+    result = jobs.ingest(spark, raw, specs, f"{scratch}/wh")
+    typed, rejected = brute_ingest(odd_landed(), specs)
+    for table in specs:
+        got = sorted((tuple(r) for r in result.tables[table].collect()), key=repr)
+        assert got == sorted(typed[table], key=repr), table
+    got_rejects = sorted(tuple(r) for r in result.rejects.select(
+        "table_name", "file_name", "line_no", "line").collect())
+    assert got_rejects == sorted(rejected)
+
+
+def test_landed_field_inventory_matches_brute_force(spark):
+    from collections import Counter
+    specs = odd_mapping()
+    lines, nulls = Counter(), Counter()
+    for name, _, line in odd_landed():
+        parts = name.split("/")
+        if len(parts) != 3 or parts[1] not in specs or not parts[2].endswith(".json") \
+                or parts[2].startswith("_"):
+            continue
+        v = strict(line)
+        if v is FAIL or not isinstance(v, dict):
+            continue
+        for k, x in v.items():
+            lines[(parts[1], k)] += 1
+            nulls[(parts[1], k)] += x is None
+    got = {(r["table_name"], r["field"]): (r["lines"], r["null_lines"], r["mapped"])
+           for r in jobs.landed_field_inventory(spark, ODD).collect()}
+    assert got == {k: (n, nulls[k], k[1] in specs[k[0]].source_names) for k, n in lines.items()}
+
+
+def test_insert_orders_sql_appends_landed_orders(spark):
+    import duckdb
+    typed, _ = brute_ingest(odd_landed(), odd_mapping())
+    base = duckdb.sql(f"SELECT * FROM read_parquet('{ODD}/shop_orders.parquet')").fetchall()
+    got = sorted((tuple(r) for r in jobs.insert_orders_sql(spark, ODD).collect()), key=repr)
+    assert got == sorted(base + typed["orders"], key=repr)
+
+
+@pytest.mark.parametrize("table,key", [("customers", "customer_id"), ("orders", "order_id")])
+def test_upsert_matches_brute_force(spark, table, key):
+    import duckdb
+    specs = odd_mapping()
+    latest = {}
+    for name, line_no, line in sorted(odd_landed()):
+        parts = name.split("/")
+        if len(parts) != 3 or parts[1] != table or not parts[2].endswith(".json") \
+                or parts[2].startswith(("_", ".")) or line.strip() == "":
+            continue
+        v = strict(line)
+        if v is FAIL or not isinstance(v, dict):
+            continue
+        row = tuple(number_at(v, c.source_name) if c.target_type == "double"
+                    else text_at(v, c.source_name) for c in specs[table].columns)
+        if row[0] is not None:
+            latest[row[0]] = row
+    source = "shop_customers" if table == "customers" else "shop_orders"
+    base = {}
+    for r in duckdb.sql(f"SELECT * FROM read_parquet('{ODD}/{source}.parquet')").fetchall():
+        if r[0] is not None:
+            base.setdefault(r[0], set()).add(tuple(r))
+    job = jobs.upsert_customers if table == "customers" else jobs.upsert_orders
+    got = {r[key]: tuple(r) for r in job(spark, ODD).collect()}
+    assert set(got) == set(base) | set(latest)
+    for k, row in got.items():
+        if k in latest:
+            assert row == latest[k], k
+        else:
+            assert row in base[k], k
