@@ -11,7 +11,7 @@ yields a two-element array whose second element is that hash.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text that reads as a decimal number once trimmed: optional sign, digits with
@@ -117,3 +117,17 @@ def object_entries(v: Column) -> Column:
 
 def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+
+
+def select_where(df: DataFrame, condition: Column, *columns: Column | str) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, projected to ``columns``.
+
+    Conditions on parsed JSON are written as a generator over a one-element
+    array instead of a filter. The optimizer pushes a filter below the
+    projection that parses the text and substitutes the parse into it, so
+    every row would be parsed once for the filter and again for the
+    projection; a generator is not pushed, so each text is parsed once.
+    Filters on plain columns should stay filters, so they reach the scan.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from duneflow.functions.dates import iso_day, month_start
 from duneflow.functions.json import (field_boolean, field_number, field_string, json_type,
-                                     object_entries)
+                                     object_entries, select_where)
 
 PUT_COLUMNS = ("index_name", "doc_id", "version", "put_at", "source")
 
@@ -54,9 +54,8 @@ def tag_counts(docs: DataFrame) -> DataFrame:
 
 def docs_per_month(docs: DataFrame, index_name: str = "articles") -> DataFrame:
     """Documents per month of a valid ``published`` day (``yyyy-MM-dd``)."""
-    day = iso_day(field_string(F.col("doc"), "$.published"))
-    return (of_index(docs, index_name).select(month_start(day).alias("month"))
-            .where(F.col("month").isNotNull())
+    month = month_start(iso_day(field_string(F.col("doc"), "$.published")))
+    return (select_where(of_index(docs, index_name), month.isNotNull(), month.alias("month"))
             .groupBy("month").agg(F.count(F.lit(1)).alias("docs")))
 
 
@@ -74,12 +73,11 @@ def price_stats(docs: DataFrame, index_name: str = "products") -> DataFrame:
 def query_documents(docs: DataFrame, index_name: str = "products") -> DataFrame:
     """In-stock documents grouped by the floor of a numeric ``rating``, with
     price statistics."""
-    d = of_index(docs, index_name).where(F.coalesce(field_boolean(F.col("doc"), "$.in_stock"),
-                                                    F.lit(False)))
+    in_stock = F.coalesce(field_boolean(F.col("doc"), "$.in_stock"), F.lit(False))
     rating = F.floor(field_number(F.col("doc"), "$.rating")).cast("bigint")
-    return (d.select(rating.alias("rating_floor"),
+    d = select_where(of_index(docs, index_name), in_stock, rating.alias("rating_floor"),
                      field_number(F.col("doc"), "$.price").alias("price"))
-            .groupBy("rating_floor")
+    return (d.groupBy("rating_floor")
             .agg(F.count(F.lit(1)).alias("docs"), F.count("price").alias("priced"),
                  F.min("price").alias("price_min"), F.max("price").alias("price_max"),
                  F.avg("price").alias("price_avg")))
@@ -88,9 +86,9 @@ def query_documents(docs: DataFrame, index_name: str = "products") -> DataFrame:
 def approx_price_percentiles(docs: DataFrame, index_name: str = "products",
                              accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles and 95th percentile of prices per ``in_stock``."""
-    d = of_index(docs, index_name).select(
-        field_boolean(F.col("doc"), "$.in_stock").alias("in_stock"),
-        field_number(F.col("doc"), "$.price").alias("price")).where(F.col("price").isNotNull())
+    price = field_number(F.col("doc"), "$.price")
+    d = select_where(of_index(docs, index_name), price.isNotNull(),
+                     field_boolean(F.col("doc"), "$.in_stock").alias("in_stock"), price.alias("price"))
     q = F.percentile_approx("price", [0.25, 0.5, 0.75, 0.95], accuracy)
     return d.groupBy("in_stock").agg(q.alias("q")).select(
         "in_stock", *[F.col("q")[i].alias(n) for i, n in enumerate(("p25", "p50", "p75", "p95"))])
@@ -108,9 +106,9 @@ def approx_distinct_authors(docs: DataFrame, index_name: str = "articles",
 def open_tickets(docs: DataFrame, index_name: str = "tickets") -> DataFrame:
     """Current tickets whose ``status`` is ``open``: (doc_id, customer_id, priority)."""
     v = F.col("doc")
-    return (of_index(docs, index_name).where(field_string(v, "$.status") == "open")
-            .select("doc_id", field_string(v, "$.customer_id").alias("customer_id"),
-                    field_string(v, "$.priority").alias("priority")))
+    return select_where(of_index(docs, index_name), field_string(v, "$.status") == "open",
+                        "doc_id", field_string(v, "$.customer_id").alias("customer_id"),
+                        field_string(v, "$.priority").alias("priority"))
 
 
 def tickets_per_country(docs: DataFrame, customers: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from duneflow.functions.json import (field, field_boolean, field_number, field_text, is_object,
-                                     parse_strict)
+                                     parse_strict, select_where)
 
 NUMERIC_TYPES = ("double", "float", "int", "integer", "bigint", "long", "smallint", "tinyint")
 
@@ -120,3 +120,11 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
             .withColumn("status", F.when(blank, F.lit("blank"))
                         .when(F.col("payload").isNotNull(), F.lit("accepted"))
                         .otherwise(F.lit("rejected"))))
+
+
+def accepted_objects(lines: DataFrame, keep: tuple[str, ...], line: str = "line") -> DataFrame:
+    """Lines that are exactly one JSON object, as ``keep`` plus ``payload``.
+
+    Each line is parsed once (see :func:`select_where`)."""
+    classified = classify_lines(lines, line)
+    return select_where(classified, F.col("status") == "accepted", *keep, "payload")

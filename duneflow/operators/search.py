@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duneflow.functions.json import field_string
+from duneflow.functions.json import field_string, select_where
 from duneflow.functions.text import tokens
 from duneflow.operators.messages import payload_of
 
@@ -158,7 +158,7 @@ def filtered_search(docs: DataFrame, requests: DataFrame, index_name: str = "tic
     idx = docs.where(F.col("index_name") == index_name)
     toks = tokenized(document_text(idx))
     reqs = requests.where(F.col("index_name") == index_name)
-    allowed = idx.where(field_string(F.col("doc"), "$.status").isin(*statuses)).select("doc_id")
+    allowed = select_where(idx, field_string(F.col("doc"), "$.status").isin(*statuses), "doc_id")
     hits = score_hits(toks, reqs).join(allowed, "doc_id", "left_semi")
     return rank_hits(hits, reqs)
 

@@ -16,7 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duneflow.operators.mapping import TableSpec, apply_mapping, classify_lines, load_specs
+from duneflow.operators.mapping import (TableSpec, accepted_objects, apply_mapping, classify_lines,
+                                       load_specs)
 from duneflow.plans.catalog import DEFAULT_DATABASE, publish_table, write_parquet
 from duneflow.session import new_run_folder
 from duneflow.sources import raw_zone as rz
@@ -35,7 +36,7 @@ class IngestResult:
 def typed_lines(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Accepted lines of one table typed by ``spec``, keeping path and line."""
     lines = rz.ingestible(raw).where(F.col("table_name") == spec.table_name)
-    accepted = classify_lines(lines).where(F.col("status") == "accepted")
+    accepted = accepted_objects(lines, ("path", "line_no"))
     return apply_mapping(accepted, spec, keep=("path", "line_no"))
 
 
@@ -121,7 +122,7 @@ def landed_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which top-level fields landed JSON objects carry, how often, how often
     null, and whether the mapping knows them (schema-drift report)."""
     lines = rz.landable(landed_lines(spark, tables_dir)).where(~F.col("name").startswith("_"))
-    objects = classify_lines(lines).where(F.col("status") == "accepted")
+    objects = accepted_objects(lines, ("table_name",))
     members = objects.select("table_name", F.explode(F.try_variant_get(
         "payload", "$", "map<string,variant>")).alias("field", "value"))
     seen = members.groupBy("table_name", "field").agg(

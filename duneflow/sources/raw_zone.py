@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duneflow.operators.mapping import classify_lines
+from duneflow.operators.mapping import accepted_objects
 
 # A landed object path: raw/<table>/<name> with no further folder.
 PATH_PATTERN = r"^raw/([^/]+)/([^/]+)$"
@@ -92,7 +92,7 @@ def scan_json(spark: SparkSession, raw_zone: str, table_name: str) -> DataFrame:
     becomes a column, typed as the lines agree.
     """
     raw = ingestible(read_raw_zone(spark, raw_zone)).where(F.col("table_name") == table_name)
-    objects = classify_lines(raw).where(F.col("status") == "accepted")
+    objects = accepted_objects(raw, ("path", "line_no"))
     schema = infer_schema(objects)
     if schema is None:
         return objects.select("path", "line_no")
