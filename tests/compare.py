@@ -1,4 +1,4 @@
-"""Row-set comparison of Spark results against DuckDB reference SQL."""
+"""Row-set comparison of Spark results against DuckDB SQL."""
 
 from __future__ import annotations
 

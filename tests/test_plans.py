@@ -8,7 +8,7 @@ from conftest import ODD, SMALL
 
 from duneflow.operators import sales
 from duneflow.plans import batch, documents, ingest, messages, reports
-from duneflow.plans.sql import reference_sql
+from duneflow.plans.sql import expected_sql
 from duneflow.streaming import jobs as streams
 
 LAZY_JOBS = [
@@ -51,7 +51,7 @@ def test_preview_is_a_limit(spark):
 def test_running_spend_does_not_depend_on_partitions(spark, partitions):
     wide = reports.wide_table(spark, ODD)
     result = sales.customer_running_spend(wide, partitions)
-    problem = compare_sql(result, duck(ODD), reference_sql("customer_running_spend"))
+    problem = compare_sql(result, duck(ODD), expected_sql("customer_running_spend"))
     assert problem is None, problem
 
 
