@@ -60,21 +60,24 @@ def build_session(master: str = "local[*]", app_name: str = "duneflow",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
-    neither is set and Spark runs locally, a fresh folder is made and set as
-    the checkpoint folder; on a cluster an unset folder is an error, because a
-    machine-local folder would not be visible to executors.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder) and
+    makes sure the context checkpoints there too. When neither is set and
+    Spark runs locally, a fresh folder is made and set; on a cluster an unset
+    folder is an error, because a machine-local folder would not be visible
+    to executors.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="duneflow-")
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)
     return root
 
