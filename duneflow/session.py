@@ -76,10 +76,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not (sc.master or "").startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="duneflow-")
-    sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="duneflow-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
