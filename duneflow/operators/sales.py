@@ -246,15 +246,21 @@ def revenue_by_country_month(wide: DataFrame) -> DataFrame:
     """Orders and revenue per (country, month), per country and in total.
 
     ``level`` is ``month``, ``country`` or ``total``; the grouping id tells a
-    subtotal apart from a real null country or month.
+    subtotal apart from a real null country or month. Rows are first reduced
+    to one per (country, month), so the rollup expands that small table
+    rather than every order; a sum of sums is null only when every amount
+    is null, as a direct sum would be.
     """
     month = month_start(iso_day(F.col("order_date")))
-    rolled = (wide.withColumn("month", month).rollup("country", "month")
-              .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue"),
+    monthly = (wide.groupBy("country", month.alias("month"))
+               .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue")))
+    rolled = (monthly.rollup("country", "month")
+              .agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"),
                    F.grouping_id().alias("gid")))
     level = (F.when(F.col("gid") == 0, F.lit("month"))
              .when(F.col("gid") == 1, F.lit("country")).otherwise(F.lit("total")))
-    return rolled.select(level.alias("level"), "country", "month", "orders", "revenue")
+    return rolled.select(level.alias("level"), "country", "month",
+                         F.col("orders").cast("bigint").alias("orders"), "revenue")
 
 
 def approx_distinct_buyers(wide: DataFrame, rsd: float = 0.01) -> DataFrame:

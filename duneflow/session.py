@@ -13,27 +13,34 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Runtime SQL settings the jobs rely on.
+# Runtime SQL settings the results depend on; every job applies them.
 #  - A JSON object with a repeated key keeps the last value.
-#  - Timestamps are rendered and bucketed in UTC.
-#  - Adaptive execution re-plans joins, coalesces small shuffle partitions and
-#    splits skewed join partitions at run time.
-#  - Streaming state (seen ids, running totals) lives in RocksDB, off the JVM
-#    heap, so it can grow beyond executor memory.
-SQL_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+#  - Timestamps are rendered and bucketed (days, hours) in UTC.
+REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
+}
+
+# Execution settings a session built here starts with; a session built
+# elsewhere keeps its own choices.
+#  - Adaptive execution re-plans joins, coalesces small shuffle partitions and
+#    splits skewed join partitions at run time.
+#  - Streaming state (seen message ids, running totals) lives in RocksDB, off
+#    the JVM heap, so it can grow beyond executor memory.
+EXECUTION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+SQL_SETTINGS = {**REQUIRED_SETTINGS, **EXECUTION_SETTINGS}
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime SQL settings the jobs depend on to ``spark``."""
-    for key, value in SQL_SETTINGS.items():
+    """Apply the settings the results depend on to ``spark``."""
+    for key, value in REQUIRED_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     return spark

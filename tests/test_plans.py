@@ -87,3 +87,35 @@ def test_sales_run_rerun_gives_equal_results(spark):
 
 def test_ingest_job_rows(spark):
     assert ingest.ingest_tables(spark, SMALL).count() > 0
+
+
+def test_hot_customer_partition_is_split(spark):
+    """With broadcast off and small skew thresholds (standing in for a large
+    cluster's sizes), the orders of the one trading account that places a
+    large share of all orders are split across several join tasks. A skewed
+    partition splits along map outputs, so the small input is first spread
+    over several map tasks, as a large input is by its file splits."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1024",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        from duneflow.sources.tables import shop_customers, shop_orders
+        orders = shop_orders(spark, SMALL).repartition(8)
+        wide = sales.wide_orders(orders, shop_customers(spark, SMALL))
+        wide.collect()
+        plan = plan_text(wide)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan and "AQEShuffleRead skewed" in plan
