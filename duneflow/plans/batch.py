@@ -123,3 +123,68 @@ def sql_query(spark: SparkSession, tables_dir: str, sql: str = AD_HOC_SQL) -> Da
     """Publish the shop tables and run ``sql`` with ``sales_db`` as default."""
     publish_shop_tables(spark, tables_dir, new_run_folder(spark, "sql"))
     return run_sql(spark, sql, DEFAULT_DATABASE)
+
+
+# The wide-table job step by step -----------------------------------------
+# Each step of building the wide table, runnable on its own over the tables.
+
+DIMENSION_KEY = "cust_customer_id"
+
+
+def write_parquet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the order table as Parquet to a fresh folder; read it back."""
+    path = f"{new_run_folder(spark, 'write')}/orders"
+    write_parquet(shop_orders(spark, tables_dir), path, mode="append")
+    return spark.read.parquet(path)
+
+
+def overwrite_parquet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the order table twice to one folder in overwrite mode; the
+    second write replaces the first, so the folder holds each row once."""
+    path = f"{new_run_folder(spark, 'overwrite')}/orders"
+    orders = shop_orders(spark, tables_dir)
+    write_parquet(orders, path, mode="overwrite")
+    write_parquet(orders, path, mode="overwrite")
+    return spark.read.parquet(path)
+
+
+def publish_derived_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the spend-by-customer report with the schema derived from it."""
+    run = new_run_folder(spark, "derived")
+    wide = sales.wide_orders(shop_orders(spark, tables_dir), shop_customers(spark, tables_dir))
+    report = (wide.groupBy("customer_name", "country")
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("total_spent")))
+    return publish_derived_table(report, "spend_by_customer", f"{run}/warehouse/spend_by_customer")
+
+
+def apply_mapping_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed order lines typed by the declared orders mapping (no publish)."""
+    run = new_run_folder(spark, "mapping")
+    rz.land_raw_files(landed_lines(spark, tables_dir), f"{run}/raw")
+    spec = load_specs(column_mappings(spark, tables_dir))["orders"]
+    return ingest_plan.typed_lines(rz.read_raw_zone(spark, f"{run}/raw"), spec).drop(
+        "path", "line_no")
+
+
+def rename_column_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with the key renamed, so it cannot clash in the join."""
+    return shop_customers(spark, tables_dir).withColumnRenamed("customer_id", DIMENSION_KEY)
+
+
+def inner_equi_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders inner-joined to customers on the one key; both keys kept."""
+    customers = rename_column_job(spark, tables_dir)
+    orders = shop_orders(spark, tables_dir)
+    return orders.join(customers, orders["customer_id"] == customers[DIMENSION_KEY], "inner")
+
+
+def drop_column_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The join with the duplicate key removed."""
+    return inner_equi_join_job(spark, tables_dir).drop(DIMENSION_KEY)
+
+
+def select_alias_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight wide-table columns in order, ``name`` as ``customer_name``."""
+    joined = drop_column_job(spark, tables_dir)
+    return joined.select("order_id", "customer_id", F.col("name").alias("customer_name"), "email",
+                         "country", "product", "amount", "order_date")
