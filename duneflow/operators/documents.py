@@ -9,7 +9,7 @@ put very many times never gathers its puts in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duneflow.functions.dates import iso_day, month_start
@@ -73,14 +73,12 @@ def price_stats(docs: DataFrame, index_name: str = "products") -> DataFrame:
 def query_documents(docs: DataFrame, index_name: str = "products") -> DataFrame:
     """In-stock documents grouped by the floor of a numeric ``rating``, with
     price statistics."""
-    in_stock = F.coalesce(field_boolean(F.col("doc"), "$.in_stock"), F.lit(False))
-    rating = F.floor(field_number(F.col("doc"), "$.rating")).cast("bigint")
-    d = select_where(of_index(docs, index_name), in_stock, rating.alias("rating_floor"),
-                     field_number(F.col("doc"), "$.price").alias("price"))
-    return (d.groupBy("rating_floor")
-            .agg(F.count(F.lit(1)).alias("docs"), F.count("price").alias("priced"),
-                 F.min("price").alias("price_min"), F.max("price").alias("price_max"),
-                 F.avg("price").alias("price_avg")))
+    in_stock = find(of_index(docs, index_name), equals("in_stock", True))
+    m = metrics(in_stock, {"rating_floor": F.floor(number("rating")).cast("bigint")},
+                {"price": number("price")}, ("count", "min", "max", "avg"))
+    return m.select("rating_floor", "docs", F.col("price_count").alias("priced"),
+                    F.col("price_min").alias("price_min"), F.col("price_max").alias("price_max"),
+                    F.col("price_avg").alias("price_avg"))
 
 
 def approx_price_percentiles(docs: DataFrame, index_name: str = "products",
@@ -121,3 +119,71 @@ def tickets_per_country(docs: DataFrame, customers: DataFrame) -> DataFrame:
 def export_rows(docs: DataFrame) -> DataFrame:
     """(index_name, doc_id, json): each current document as one line of JSON."""
     return docs.select("index_name", "doc_id", F.to_json("doc").alias("json"))
+
+
+# Structured queries over documents ----------------------------------------
+# Conditions are Spark columns over the parsed document ``doc``, combined with
+# ``&``, ``|`` and ``~``; paths use JSON path syntax (``$.author.country``).
+
+def _path(path: str) -> str:
+    return path if path.startswith("$") else f"$.{path}"
+
+
+def exists(path: str) -> Column:
+    """The field is present with a non-null value."""
+    kind = json_type(F.try_variant_get(F.col("doc"), _path(path), "variant"))
+    return F.coalesce(kind.isNotNull() & (kind != "null"), F.lit(False))
+
+
+def equals(path: str, value) -> Column:
+    """The field equals ``value``, compared as the JSON type of ``value``
+    (string, boolean or number; a numeric string counts as a number)."""
+    doc, p = F.col("doc"), _path(path)
+    if isinstance(value, bool):
+        found = field_boolean(doc, p)
+    elif isinstance(value, (int, float)):
+        found = field_number(doc, p)
+    else:
+        found = field_string(doc, p)
+    return F.coalesce(found == F.lit(value), F.lit(False))
+
+
+def between(path: str, low: float | None = None, high: float | None = None) -> Column:
+    """A numeric field within [low, high]; an open end is unbounded."""
+    value = field_number(F.col("doc"), _path(path))
+    cond = value.isNotNull()
+    if low is not None:
+        cond = cond & (value >= F.lit(low))
+    if high is not None:
+        cond = cond & (value <= F.lit(high))
+    return F.coalesce(cond, F.lit(False))
+
+
+def number(path: str) -> Column:
+    return field_number(F.col("doc"), _path(path))
+
+
+def text(path: str) -> Column:
+    return field_string(F.col("doc"), _path(path))
+
+
+METRICS = ("count", "sum", "min", "max", "avg")
+
+
+def find(docs: DataFrame, condition: Column) -> DataFrame:
+    """Documents meeting ``condition`` (each document parsed once)."""
+    return select_where(docs, condition, *docs.columns)
+
+
+def metrics(docs: DataFrame, group_by: dict[str, Column], fields: dict[str, Column],
+            wanted: tuple[str, ...] = METRICS) -> DataFrame:
+    """Per group: ``docs`` (documents) and, for each field, the wanted
+    metrics over its non-null values, named ``<field>_<metric>`` (``count``
+    counts documents holding a value)."""
+    keyed = docs.select(*[c.alias(n) for n, c in group_by.items()],
+                        *[c.alias(f"_v_{n}") for n, c in fields.items()])
+    functions = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max, "avg": F.avg}
+    aggs = [F.count(F.lit(1)).alias("docs")] + [
+        functions[m](F.col(f"_v_{n}")).alias(f"{n}_{m}") for n in fields for m in wanted]
+    grouped = keyed.groupBy(*group_by) if group_by else keyed.groupBy()
+    return grouped.agg(*aggs)

@@ -162,3 +162,21 @@ def test_price_percentiles_within_rank_error(spark):
                                  documents.search_match_all])
 def test_document_jobs_cover_every_index(spark, job):
     assert job(spark, ODD).count() > 0
+
+
+def test_structured_query_filters_and_metrics(spark):
+    rows = [("products", "p1", 1, T, '{"price": 10, "in_stock": true, "tags": ["a"]}'),
+            ("products", "p2", 1, T, '{"price": "20.5", "in_stock": false}'),
+            ("products", "p3", 1, T, '{"price": null, "in_stock": true}'),
+            ("products", "p4", 1, T, '{"in_stock": "yes", "price": 40}')]
+    docs = docs_op.current_documents(puts(spark, rows))
+    def ids(cond):
+        return sorted(r["doc_id"] for r in docs_op.find(docs, cond).collect())
+    assert ids(docs_op.equals("in_stock", True)) == ["p1", "p3"]
+    assert ids(docs_op.between("price", 15, None)) == ["p2", "p4"]
+    assert ids(docs_op.exists("price") & ~docs_op.equals("in_stock", False)) == ["p1", "p4"]
+    assert ids(docs_op.exists("tags") | docs_op.equals("in_stock", False)) == ["p1", "p2"]
+    assert ids(docs_op.exists("missing")) == []
+    m = docs_op.metrics(docs, {"in_stock": docs_op.text("in_stock")}, {"price": docs_op.number("price")})
+    got = {r["in_stock"]: (r["docs"], r["price_count"], r["price_sum"]) for r in m.collect()}
+    assert got == {None: (3, 2, 30.5), "yes": (1, 1, 40.0)}
