@@ -122,3 +122,13 @@ def test_streaming_revenue_equals_batch(spark, scratch, files):
 def test_queue_table_streams_whole(spark):
     folder_rows = queue_messages(spark, ODD).count()
     assert folder_rows > 0
+
+
+def test_streaming_revenue_with_no_orders(spark, scratch):
+    folder = f"{scratch}/orders"
+    spark.createDataFrame([], order_stream.ORDER_SCHEMA).write.parquet(folder)
+    stream = order_stream.read_orders(spark, folder)
+    got = order_stream.revenue_by_country(stream, shop_customers(spark, SMALL), f"{scratch}/t",
+                                          f"{scratch}/ck")
+    assert got.count() == 0
+    assert got.columns == ["country", "orders", "revenue"]
