@@ -224,3 +224,40 @@ def upsert_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge landed order records into the order table by id."""
     return _upsert(spark, tables_dir, "orders", shop_orders(spark, tables_dir), "order_id")
 
+
+
+def classify_changes(landed: DataFrame, base: DataFrame, key: str) -> DataFrame:
+    """Each landed record as ``new`` (its id is not in ``base``),
+    ``unchanged`` (``base`` holds an identical row) or ``changed``.
+
+    Both lookups are joins against ``base`` reduced first: distinct rows for
+    the identical-row test (null equal to null) and distinct ids for the id
+    test, so an id repeated many times in ``base`` adds one row to each.
+    """
+    columns = base.columns
+    same = base.distinct().withColumn("_same", F.lit(True))
+    known = base.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_known", F.lit(True))
+    cond = [landed[c].eqNullSafe(same[c]) for c in columns]
+    matched = landed.join(same, cond, "left").select(landed["*"], same["_same"])
+    flagged = matched.join(known, key, "left")
+    change = (F.when(F.col("_same"), F.lit("unchanged"))
+              .when(F.col("_known"), F.lit("changed")).otherwise(F.lit("new")))
+    return flagged.select(*landed.columns, change.alias("change"))
+
+
+def landed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed records per table and kind of change against the current
+    tables: (table_name, change, records)."""
+    run, raw = _landed(spark, tables_dir, "changes")
+    specs = _specs(spark, tables_dir)
+    zone = rz.read_raw_zone(spark, raw)
+    parts = []
+    for table, base, key in (("customers", shop_customers(spark, tables_dir), "customer_id"),
+                             ("orders", shop_orders(spark, tables_dir), "order_id")):
+        spec = specs[table]
+        landed = typed_lines(zone, spec).drop("path", "line_no")
+        base = base.select(*[c.target_name for c in spec.columns])
+        parts.append(classify_changes(landed, base, key).groupBy("change")
+                     .agg(F.count(F.lit(1)).alias("records"))
+                     .select(F.lit(table).alias("table_name"), "change", "records"))
+    return parts[0].unionByName(parts[1])

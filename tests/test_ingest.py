@@ -294,3 +294,19 @@ def test_upsert_matches_brute_force(spark, table, key):
             assert row == latest[k], k
         else:
             assert row in base[k], k
+
+
+def test_landed_changes_match_brute_force(spark):
+    import duckdb
+    from collections import Counter
+    specs = odd_mapping()
+    typed, _ = brute_ingest(odd_landed(), specs)
+    want = Counter()
+    for table, source in (("customers", "shop_customers"), ("orders", "shop_orders")):
+        rows = duckdb.sql(f"SELECT * FROM read_parquet('{ODD}/{source}.parquet')").fetchall()
+        existing, ids = set(rows), {r[0] for r in rows if r[0] is not None}
+        for rec in typed[table]:
+            change = "unchanged" if rec in existing else "changed" if rec[0] in ids else "new"
+            want[(table, change)] += 1
+    got = {(r["table_name"], r["change"]): r["records"] for r in jobs.landed_changes(spark, ODD).collect()}
+    assert got == dict(want)
