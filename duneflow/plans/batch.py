@@ -27,16 +27,18 @@ class WideTableResult:
 
 
 def build_customer_orders(orders: DataFrame, customers: DataFrame, path: str,
-                          database: str = DEFAULT_DATABASE) -> WideTableResult:
-    """Join, overwrite ``path`` and publish ``database.customer_orders`` with
-    the derived schema. Rows of both inputs and of the output are counted
-    while the write runs (observed metrics), not by extra passes."""
+                          database: str = DEFAULT_DATABASE,
+                          mode: str = "errorifexists") -> WideTableResult:
+    """Join, write ``path`` and publish ``database.customer_orders`` with the
+    derived schema (``mode="overwrite"`` replaces an earlier build at the
+    same path). Rows of both inputs and of the output are counted while the
+    write runs (observed metrics), not by extra passes."""
     seen_orders, seen_customers, seen_wide = (Observation("orders"), Observation("customers"),
                                               Observation("joined"))
     o = orders.observe(seen_orders, F.count(F.lit(1)).alias("rows"))
     c = customers.observe(seen_customers, F.count(F.lit(1)).alias("rows"))
     wide = sales.wide_orders(o, c).observe(seen_wide, F.count(F.lit(1)).alias("rows"))
-    table = publish_derived_table(wide, "customer_orders", path, database)
+    table = publish_derived_table(wide, "customer_orders", path, database, mode)
     counts = {"orders": seen_orders.get["rows"], "customers": seen_customers.get["rows"],
               "joined": seen_wide.get["rows"]}
     return WideTableResult(table, counts)
@@ -139,11 +141,12 @@ def write_parquet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def overwrite_parquet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the order table twice to one folder in overwrite mode; the
-    second write replaces the first, so the folder holds each row once."""
+    """Write the order table to a folder this run makes, then write it again
+    in overwrite mode; the second write replaces the first, so the folder
+    holds each row once."""
     path = f"{new_run_folder(spark, 'overwrite')}/orders"
     orders = shop_orders(spark, tables_dir)
-    write_parquet(orders, path, mode="overwrite")
+    write_parquet(orders, path)
     write_parquet(orders, path, mode="overwrite")
     return spark.read.parquet(path)
 

@@ -46,20 +46,27 @@ def publish_table(spark: SparkSession, name: str, path: str, schema: StructType,
 
 
 def publish_derived_table(df: DataFrame, name: str, path: str,
-                          database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Overwrite ``path`` with ``df`` and publish it with the schema derived
-    from ``df``. A rerun replaces both data and definition."""
-    df.write.mode("overwrite").parquet(path)
+                          database: str = DEFAULT_DATABASE,
+                          mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` to ``path`` and publish it with the schema derived from
+    ``df``. With ``mode="overwrite"`` a rerun on the same path replaces both
+    data and definition; by default existing data at ``path`` is an error."""
+    write_parquet(df, path, mode)
     return publish_table(df.sparkSession, name, path, df.schema, database)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet; ``mode`` is ``overwrite`` or ``append``.
+WRITE_MODES = ("errorifexists", "append", "overwrite")
+
+
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet. ``mode`` is ``errorifexists`` (the default:
+    existing data at ``path`` is an error), ``append``, or ``overwrite``,
+    which replaces what is at ``path`` and so is only done when asked for.
 
     Reading a folder while overwriting it would delete the input mid-job, so
     an overwrite onto one of the DataFrame's own input folders is refused.
     """
-    if mode not in ("overwrite", "append"):
+    if mode not in WRITE_MODES:
         raise ValueError(f"unsupported mode {mode!r}")
     if mode == "overwrite" and any(_inside(f, path) for f in df.inputFiles()):
         raise ValueError(f"refusing to overwrite {path}, which the DataFrame reads")

@@ -45,7 +45,7 @@ def search_match_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export current documents as JSON lines and read the export back."""
     path = f"{new_run_folder(spark, 'export-documents')}/documents"
-    docs_op.export_rows(current(spark, tables_dir)).write.mode("overwrite").json(path)
+    docs_op.export_rows(current(spark, tables_dir)).write.mode("errorifexists").json(path)
     return (spark.read.schema("index_name string, doc_id string, json string").json(path)
             .select("index_name", "doc_id", "json"))
 

@@ -41,10 +41,11 @@ def typed_lines(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def ingest(spark: SparkSession, raw_zone: str, specs: dict[str, TableSpec], warehouse: str,
-           database: str = DEFAULT_DATABASE, mode: str = "overwrite") -> IngestResult:
+           database: str = DEFAULT_DATABASE, mode: str = "errorifexists") -> IngestResult:
     """Ingest every table of ``specs`` from ``raw_zone`` into ``warehouse``.
 
-    ``mode`` is ``overwrite`` (a rerun leaves the same rows) or ``append``.
+    ``mode`` is ``errorifexists`` (a fresh warehouse folder), ``overwrite``
+    (a rerun leaves the same rows) or ``append``.
     Returns the published tables read by name, the rejects table and a count
     table (table_name, read, rejected, written).
     """

@@ -26,7 +26,7 @@ def envelope_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unparseable_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write messages whose body is not JSON to a quarantine table and read it back."""
     path = f"{new_run_folder(spark, 'quarantine')}/unparseable_messages"
-    msg.unparseable(queue_messages(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    msg.unparseable(queue_messages(spark, tables_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

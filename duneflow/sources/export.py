@@ -47,9 +47,11 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*cells)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write ``df`` as delimited text with one header line per file."""
-    (as_text(df).write.mode("overwrite").options(**_OPTIONS)
+def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
+    """Write ``df`` as delimited text with one header line per file.
+
+    Existing data at ``path`` is an error unless ``mode`` says otherwise."""
+    (as_text(df).write.mode(mode).options(**_OPTIONS)
      .option("sep", sep).option("header", "true").option("quoteAll", "false")
      .option("nullValue", "").option("emptyValue", "").csv(path))
 

@@ -2,14 +2,18 @@
 
 Source files arrive as lines ``(file_name, line_no, line)`` where ``file_name``
 is the object path (``raw/<table>/<name>``). Landing keeps the files that lie
-directly in a table's folder and end in ``.json`` and writes them to a Parquet
-dataset partitioned by ``table_name`` and ``file_name``. Partition overwrite
-is dynamic, so landing a name again replaces exactly that file and landing the
-same files twice changes nothing.
+directly in a table's folder and end in ``.json`` and appends them to a
+Parquet dataset partitioned by ``table_name``, ``file_name`` and ``landing``,
+a sortable id of the landing run. Nothing is ever deleted: readers see, for
+each file name, only its latest landing, so landing a name again replaces it
+and landing the same files twice changes nothing.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,8 @@ from duneflow.operators.mapping import accepted_objects
 
 # A landed object path: raw/<table>/<name> with no further folder.
 PATH_PATTERN = r"^raw/([^/]+)/([^/]+)$"
-RAW_ZONE_SCHEMA = "line_no bigint, line string, table_name string, file_name string"
+RAW_ZONE_SCHEMA = ("line_no bigint, line string, table_name string, file_name string, "
+                   "landing string")
 
 
 def split_path(lines: DataFrame, tables: tuple[str, ...] = ("customers", "orders")) -> DataFrame:
@@ -38,30 +43,35 @@ def landable(lines: DataFrame) -> DataFrame:
     return with_parts.where(F.col("table_name").isNotNull() & F.col("name").endswith(".json"))
 
 
+def landing_id() -> str:
+    """A landing run's id; ids sort in landing order."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def land_raw_files(lines: DataFrame, raw_zone: str) -> DataFrame:
     """Land source files into ``raw_zone`` and return the zone's rows as landed."""
     files = landable(lines).select("line_no", "line", "table_name",
-                                   F.col("name").alias("file_name"))
-    spark = lines.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (files.sortWithinPartitions("table_name", "file_name", "line_no")
-         .write.mode("overwrite").partitionBy("table_name", "file_name").parquet(raw_zone))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return read_raw_zone(spark, raw_zone)
+                                   F.col("name").alias("file_name"),
+                                   F.lit(landing_id()).alias("landing"))
+    (files.sortWithinPartitions("table_name", "file_name", "line_no")
+     .write.mode("append").partitionBy("table_name", "file_name", "landing").parquet(raw_zone))
+    return read_raw_zone(lines.sparkSession, raw_zone)
 
 
 def read_raw_zone(spark: SparkSession, raw_zone: str) -> DataFrame:
-    """The landed lines: (table_name, file_name, line_no, line).
+    """The landed lines: (table_name, file_name, line_no, line), each file
+    name in its latest landing.
 
-    Partition values are read as text, so names such as ``0001.json`` stay
-    unchanged.
+    The latest landing per file comes from the partition columns alone (one
+    row per landing after a map-side distinct), and the lines are kept by a
+    semi join against it. Partition values are read as text, so names such
+    as ``0001.json`` stay unchanged.
     """
-    df = (spark.read.schema(RAW_ZONE_SCHEMA)
-          .option("basePath", raw_zone).parquet(raw_zone))
-    return df.select("table_name", "file_name", "line_no", "line")
+    df = spark.read.schema(RAW_ZONE_SCHEMA).option("basePath", raw_zone).parquet(raw_zone)
+    latest = (df.select("table_name", "file_name", "landing").distinct()
+              .groupBy("table_name", "file_name").agg(F.max("landing").alias("landing")))
+    current = df.join(latest, ["table_name", "file_name", "landing"], "left_semi")
+    return current.select("table_name", "file_name", "line_no", "line")
 
 
 def ingestible(raw: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duneflow.streaming.queue import _complete_table
+from duneflow.streaming.queue import _changelog_table
 
 ORDER_SCHEMA = ("order_id string, customer_id string, product string, amount double, "
                 "order_date string")
@@ -29,8 +29,11 @@ def revenue_by_country(orders: DataFrame, customers: DataFrame, table: str,
 
     Partial sums are checkpointed state, so the result equals the batch
     result whatever the batch boundaries and a restart counts no order twice.
+    Each batch appends the countries it changed to ``table``; reading keeps
+    each country's latest totals.
     """
     joined = orders.join(customers.select("customer_id", "country"), "customer_id")
     totals = joined.groupBy("country").agg(F.count(F.lit(1)).alias("orders"),
                                            F.sum("amount").alias("revenue"))
-    return _complete_table(totals, table, checkpoint, REVENUE_SCHEMA)
+    return _changelog_table(totals, ["country"], ["orders", "revenue"], table, checkpoint,
+                            REVENUE_SCHEMA)

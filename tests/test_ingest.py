@@ -125,7 +125,9 @@ def test_rejects_and_counts(spark, scratch, landed):
 def test_rerun_overwrite_same_rows_append_doubles(spark, scratch, landed):
     wh = f"{scratch}/wh"
     first = jobs.ingest(spark, landed, SPECS, wh).tables["orders"].count()
-    assert jobs.ingest(spark, landed, SPECS, wh).tables["orders"].count() == first
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        jobs.ingest(spark, landed, SPECS, wh)
+    assert jobs.ingest(spark, landed, SPECS, wh, mode="overwrite").tables["orders"].count() == first
     assert jobs.ingest(spark, landed, SPECS, wh, mode="append").tables["orders"].count() == 2 * first
 
 
@@ -143,7 +145,7 @@ def test_republish_changes_columns_at_once(spark, scratch):
     write_parquet(df, path)
     assert publish_table(spark, "republished", path, df.schema).columns == ["k", "v"]
     narrower = spark.createDataFrame([("a", "x")], "k string, w string")
-    write_parquet(narrower, path)
+    write_parquet(narrower, path, mode="overwrite")
     assert publish_table(spark, "republished", path, narrower.schema).collect()[0]["w"] == "x"
 
 
@@ -151,7 +153,15 @@ def test_overwriting_an_input_is_refused(spark, scratch):
     path = f"{scratch}/t"
     write_parquet(spark.range(3), path)
     with pytest.raises(ValueError):
-        write_parquet(spark.read.parquet(path), path)
+        write_parquet(spark.read.parquet(path), path, mode="overwrite")
+
+
+def test_existing_data_is_kept_unless_overwrite_is_asked_for(spark, scratch):
+    path = f"{scratch}/t"
+    write_parquet(spark.range(3), path)
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        write_parquet(spark.range(5), path)
+    assert spark.read.parquet(path).count() == 3
 
 
 def test_mapping_rows_in_position_order():
