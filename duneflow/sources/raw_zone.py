@@ -62,15 +62,20 @@ def read_raw_zone(spark: SparkSession, raw_zone: str) -> DataFrame:
     """The landed lines: (table_name, file_name, line_no, line), each file
     name in its latest landing.
 
-    The latest landing per file comes from the partition columns alone (one
-    row per landing after a map-side distinct), and the lines are kept by a
-    semi join against it. Partition values are read as text, so names such
-    as ``0001.json`` stay unchanged.
+    Landings come from the partition columns alone (one row per landing);
+    the stale ones - earlier landings of a name landed again, normally few -
+    are removed with an anti join, whose small side Spark broadcasts while
+    its measured size allows, so the lines themselves are not shuffled.
+    Partition values are read as text, so names such as ``0001.json`` stay
+    unchanged.
     """
     df = spark.read.schema(RAW_ZONE_SCHEMA).option("basePath", raw_zone).parquet(raw_zone)
-    latest = (df.select("table_name", "file_name", "landing").distinct()
-              .groupBy("table_name", "file_name").agg(F.max("landing").alias("landing")))
-    current = df.join(latest, ["table_name", "file_name", "landing"], "left_semi")
+    keys = ["table_name", "file_name"]
+    landings = df.select(*keys, "landing").distinct()
+    latest = landings.groupBy(*keys).agg(F.max("landing").alias("latest"))
+    stale = (landings.join(latest, keys).where(F.col("landing") < F.col("latest"))
+             .select(*keys, "landing"))
+    current = df.join(stale, [*keys, "landing"], "left_anti")
     return current.select("table_name", "file_name", "line_no", "line")
 
 
