@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from duneflow.functions.dates import iso_day, month_start
 from duneflow.functions.json import (field_boolean, field_number, field_string, json_type,
                                      object_entries, select_where)
+from duneflow.session import configure
 
 PUT_COLUMNS = ("index_name", "doc_id", "version", "put_at", "source")
 
@@ -22,6 +23,7 @@ PUT_COLUMNS = ("index_name", "doc_id", "version", "put_at", "source")
 def current_documents(puts: DataFrame) -> DataFrame:
     """One row per (index_name, doc_id): its current version, put_at and
     source text, plus ``doc``, the source parsed as a VARIANT."""
+    configure(puts.sparkSession)
     latest = F.max_by(F.struct("version", "put_at", "source"), F.struct("version", "put_at"))
     return (puts.groupBy("index_name", "doc_id").agg(latest.alias("cur"))
             .select("index_name", "doc_id", "cur.version", "cur.put_at", "cur.source",

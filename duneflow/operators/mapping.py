@@ -25,6 +25,7 @@ from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from duneflow.functions.json import (field, field_boolean, field_number, field_text, is_object,
                                      parse_strict, select_where)
+from duneflow.session import configure
 
 NUMERIC_TYPES = ("double", "float", "int", "integer", "bigint", "long", "smallint", "tinyint")
 
@@ -113,6 +114,7 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     line that is exactly one JSON object, and ``rejected`` otherwise (invalid
     or truncated JSON, an array or scalar, text after the object).
     """
+    configure(lines.sparkSession)
     text = F.col(line)
     parsed = parse_strict(text)
     blank = F.coalesce(text.rlike(r"^\s*$"), F.lit(True))

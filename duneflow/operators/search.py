@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from duneflow.functions.json import field_string, select_where
 from duneflow.functions.text import tokens
 from duneflow.operators.messages import payload_of
+from duneflow.session import configure
 
 K1 = 1.2
 B = 0.75
@@ -46,6 +47,7 @@ def message_text(messages: DataFrame, index_name: str = "messages") -> DataFrame
     """(index_name, doc_id, text) of distinct messages: the doc id is the
     message id and the text joins the payload's top-level string values (the
     raw body for a body that is not JSON)."""
+    configure(messages.sparkSession)
     payload, _ = payload_of(F.col("body"))
     members = F.map_values(F.try_variant_get(payload, "$", "map<string,variant>"))
     strings = F.filter(members, lambda m: F.schema_of_variant(m) == "STRING")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duneflow.operators.documents import current_documents
+from duneflow.session import configure
 
 PUT_SCHEMA = "doc_id string, version bigint, put_at timestamp, source string, index_name string"
 
@@ -28,6 +29,7 @@ def put_documents(puts: DataFrame, store: str) -> None:
 
 
 def read_puts(spark: SparkSession, store: str) -> DataFrame:
+    configure(spark)
     return (spark.read.schema(PUT_SCHEMA).option("basePath", f"{store}/puts")
             .parquet(f"{store}/puts")
             .select("index_name", "doc_id", "version", "put_at", "source"))

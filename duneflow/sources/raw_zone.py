@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duneflow.operators.mapping import accepted_objects
+from duneflow.session import configure
 
 # A landed object path: raw/<table>/<name> with no further folder.
 PATH_PATTERN = r"^raw/([^/]+)/([^/]+)$"
@@ -69,6 +70,7 @@ def read_raw_zone(spark: SparkSession, raw_zone: str) -> DataFrame:
     Partition values are read as text, so names such as ``0001.json`` stay
     unchanged.
     """
+    configure(spark)
     df = spark.read.schema(RAW_ZONE_SCHEMA).option("basePath", raw_zone).parquet(raw_zone)
     keys = ["table_name", "file_name"]
     landings = df.select(*keys, "landing").distinct()

@@ -72,3 +72,12 @@ def test_tokens_lower_case_and_keep_accents(spark):
     row = spark.createDataFrame([("Zélnymi, KIFENWA! a_b 42x—ok",)], "t string").select(
         tokens(F.col("t")).alias("k")).first()
     assert row["k"] == ["zélnymi", "kifenwa", "a_b", "42x", "ok"]
+
+
+def test_operators_apply_their_json_settings(spark):
+    from duneflow.operators.messages import parse_json_or_raw
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    # Made-up message with a repeated key.
+    df = spark.createDataFrame([("m1", '{"a":1,"a":2}')], "message_id string, body string")
+    row = parse_json_or_raw(df).selectExpr("to_json(payload) p", "is_raw").first()
+    assert (row["p"], row["is_raw"]) == ('{"a":2}', False)
