@@ -52,7 +52,9 @@ def message_text(messages: DataFrame, index_name: str = "messages") -> DataFrame
     members = F.map_values(F.try_variant_get(payload, "$", "map<string,variant>"))
     strings = F.filter(members, lambda m: F.schema_of_variant(m) == "STRING")
     text = F.array_join(F.transform(strings, lambda m: F.try_variant_get(m, "$", "string")), " ")
-    distinct = messages.dropDuplicates(["message_id"])
+    # Copies of a message are identical rows: a distinct over all of them is a
+    # hash aggregation that combines copies map-side.
+    distinct = messages.select("message_id", "queue_name", "body", "sent_at").distinct()
     return distinct.select(F.lit(index_name).alias("index_name"), F.col("message_id").alias("doc_id"),
                            F.coalesce(text, F.lit("")).alias("text"))
 

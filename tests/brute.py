@@ -65,3 +65,33 @@ def close(a, b, rel=1e-9):
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
     return a == b
+
+
+def tokens(text):
+    """Lower-cased runs of letters, digits and underscore."""
+    import regex
+    return regex.findall(r"[\p{L}\p{N}_]+", (text or "").lower())
+
+
+def bm25_rank(docs, query, size):
+    """docs: {doc_id: tokens}. Returns (total_hits, [(doc_id, score)] top size)."""
+    import math
+    n = len(docs)
+    if n == 0:
+        return 0, []
+    avgdl = sum(len(t) for t in docs.values()) / n
+    terms = set(tokens(query))
+    df = {t: sum(1 for d in docs.values() if t in d) for t in terms}
+    scores = {}
+    for doc_id, toks in docs.items():
+        s, hit = 0.0, False
+        for t in terms:
+            tf = toks.count(t)
+            if tf:
+                hit = True
+                idf = math.log(1 + (n - df[t] + 0.5) / (df[t] + 0.5))
+                s += idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(toks) / avgdl))
+        if hit:
+            scores[doc_id] = s
+    ranked = sorted(scores.items(), key=lambda kv: (-round(kv[1], 10), kv[0]))
+    return len(scores), ranked[:size]

@@ -141,3 +141,24 @@ def test_customer_overview(spark, queue):
 def test_envelope_time_is_one_value_per_run(spark):
     rows = jobs.envelope_messages(spark, ODD).select("indexed_at").distinct().collect()
     assert len(rows) == 1
+
+
+def test_search_messages_matches_brute_force(spark, queue):
+    from brute import bm25_rank, tokens
+    by_id, _ = queue
+    docs = {}
+    for mid, r in by_id.items():
+        p = payload(r[2])
+        strings = [v for v in p.values() if isinstance(v, str)] if isinstance(p, dict) else []
+        docs[mid] = tokens(" ".join(strings))
+    requests = duckdb.sql(f"SELECT * FROM read_parquet('{ODD}/search_requests.parquet')").fetchall()
+    want = {}
+    for request_id, _, query_text, size in requests:
+        total, top = bm25_rank(docs, query_text, size if size is not None else 10)
+        for rank, (doc_id, score) in enumerate(top, 1):
+            want[(request_id, rank)] = (doc_id, score, total)
+    got = {(r["request_id"], r["rank"]): (r["doc_id"], r["score"], r["total_hits"])
+           for r in jobs.search_messages(spark, ODD).collect()}
+    assert set(got) == set(want)
+    for k, (doc_id, score, total) in want.items():
+        assert got[k][0] == doc_id and got[k][2] == total and close(got[k][1], score), k
