@@ -117,12 +117,21 @@ def top_per_group(df: DataFrame, group: list[str], order: list[Column], k: Colum
 
 def score_hits(toks: DataFrame, requests: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """(request_id, doc_id, score) for every document of the request's index
-    holding at least one query token. ``stats`` overrides N and avgdl."""
-    posts = postings(toks)
+    holding at least one query token. ``stats`` overrides N and avgdl.
+
+    Only postings of query terms are built: the exploded tokens are first
+    semi-joined to the distinct (index, term) pairs of the requests - a small
+    side, broadcast while its measured size allows - so the full postings of
+    every term are never aggregated or shuffled. Document length comes from
+    the token array of the row itself.
+    """
     qterms = query_terms(requests)
     wanted = qterms.select("index_name", "term").distinct()
-    df_t = (posts.join(wanted, ["index_name", "term"], "left_semi")
-            .groupBy("index_name", "term").agg(F.count(F.lit(1)).alias("df")))
+    exploded = toks.select("index_name", "doc_id", F.size("tokens").alias("dl"),
+                           F.explode("tokens").alias("term"))
+    posts = (exploded.join(wanted, ["index_name", "term"], "left_semi")
+             .groupBy("index_name", "doc_id", "term", "dl").agg(F.count(F.lit(1)).alias("tf")))
+    df_t = posts.groupBy("index_name", "term").agg(F.count(F.lit(1)).alias("df"))
     st = stats if stats is not None else index_stats(toks)
     m = (qterms.join(posts, ["index_name", "term"]).join(df_t, ["index_name", "term"])
          .join(st, "index_name"))
