@@ -119,3 +119,16 @@ def test_hot_customer_partition_is_split(spark):
             else:
                 spark.conf.set(k, v)
     assert "SortMergeJoin(skew=true)" in plan and "AQEShuffleRead skewed" in plan
+
+
+def test_search_filters_tokens_to_query_terms_before_aggregating(spark):
+    plan = plan_text(documents.batch_search(spark, SMALL))
+    semi = [line for line in plan.split("\n") if "LeftSemi" in line]
+    assert semi and all("BroadcastHashJoin" in line for line in semi)
+
+
+def test_raw_zone_drops_stale_landings_with_an_anti_join(spark, scratch):
+    from duneflow.sources import raw_zone as rz
+    zone = rz.land_raw_files(spark.read.parquet(f"{SMALL}/landed_lines.parquet"), f"{scratch}/raw")
+    plan = plan_text(zone)
+    assert "LeftAnti" in plan and "LeftSemi" not in plan
