@@ -162,3 +162,26 @@ def test_search_messages_matches_brute_force(spark, queue):
     assert set(got) == set(want)
     for k, (doc_id, score, total) in want.items():
         assert got[k][0] == doc_id and got[k][2] == total and close(got[k][1], score), k
+
+
+def test_index_messages_one_document_per_message(spark, queue):
+    import hashlib
+    from duneflow.streaming import jobs as streams
+    by_id, _ = queue
+    got = {r["message_id"]: r for r in
+           streams.index_messages(spark, ODD).selectExpr("*", "to_json(body) j").collect()}
+    assert set(got) == set(by_id)
+    for mid, r in got.items():
+        assert r["doc_id"] == hashlib.sha256(mid.encode("utf-8")).hexdigest()
+        assert r["version"] == 1
+        assert _key((mid, json.loads(r["j"]), False)) == _key((mid, payload(by_id[mid][2]), False))
+
+
+def test_enqueue_keeps_every_body_with_new_unique_ids(spark, queue):
+    from duneflow.streaming import jobs as streams
+    _, rows = queue
+    sent = streams.enqueue_messages(spark, ODD).collect()
+    assert Counter((r["queue_name"], r["body"]) for r in sent) == Counter((r[1], r[2]) for r in rows)
+    ids = [r["message_id"] for r in sent]
+    assert len(ids) == len(set(ids)) and all(ids)
+    assert not set(ids) & {r[0] for r in rows}
