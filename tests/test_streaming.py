@@ -60,14 +60,16 @@ def test_dedupe_across_restart(spark, scratch):
 def test_index_documents_one_per_message(spark, scratch):
     src = f"{scratch}/queue"
     rows = messages("a", 3) + [("raw-1", "signups", "not json", T0)]
-    write_batch(spark, src, rows)
+    same_body = ("b-0", "order-events", rows[0][2], T0)
+    write_batch(spark, src, rows + [same_body])
     table, ck = f"{scratch}/docs", f"{scratch}/ck"
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - dt.timedelta(seconds=1)
     q.index_documents(q.read_queue(spark, src), table, ck)
     write_batch(spark, src, rows[:1])
     docs = q.index_documents(q.read_queue(spark, src), table, ck)
     got = {r["message_id"]: r for r in docs.selectExpr("*", "to_json(body) j").collect()}
-    assert set(got) == {"a-0", "a-1", "a-2", "raw-1"}
+    assert set(got) == {"a-0", "a-1", "a-2", "raw-1", "b-0"}
+    assert got["a-0"]["j"] == got["b-0"]["j"] and got["a-0"]["doc_id"] != got["b-0"]["doc_id"]
     assert got["raw-1"]["j"] == '{"raw":"not json"}'
     assert got["a-0"]["doc_id"] == hashlib.sha256(b"a-0").hexdigest()
     assert all(r["version"] == 1 and r["indexed_at"] >= started for r in got.values())
