@@ -180,3 +180,21 @@ def test_structured_query_filters_and_metrics(spark):
     m = docs_op.metrics(docs, {"in_stock": docs_op.text("in_stock")}, {"price": docs_op.number("price")})
     got = {r["in_stock"]: (r["docs"], r["price_count"], r["price_sum"]) for r in m.collect()}
     assert got == {None: (3, 2, 30.5), "yes": (1, 1, 40.0)}
+
+
+def test_approx_distinct_authors_within_five_percent(spark):
+    authors = defaultdict(set)
+    countries = set()
+    for r in docs_op.current_documents(spark.read.parquet(f"{ODD}/doc_puts.parquet")).where(
+            F.col("index_name") == "articles").selectExpr("to_json(doc) j").collect():
+        d = json.loads(r["j"])
+        author = d.get("author") if isinstance(d.get("author"), dict) else {}
+        country = author.get("country") if isinstance(author.get("country"), str) else None
+        countries.add(country)
+        if isinstance(author.get("name"), str):
+            authors[country].add(author["name"])
+    got = {r["author_country"]: r["authors"] for r in documents.approx_distinct_authors(spark, ODD).collect()}
+    assert set(got) == countries
+    for country, n in got.items():
+        exact = len(authors[country])
+        assert abs(n - exact) <= max(1, 0.05 * exact), country
