@@ -134,3 +134,13 @@ def test_streaming_revenue_with_no_orders(spark, scratch):
                                           f"{scratch}/ck")
     assert got.count() == 0
     assert got.columns == ["country", "orders", "revenue"]
+
+
+def test_dedupe_within_a_lateness_bound(spark, scratch):
+    src = f"{scratch}/queue"
+    rows = messages("a", 3)
+    write_batch(spark, src, rows)
+    stream = q.read_queue(spark, src, max_files_per_trigger=1)
+    write_batch(spark, src, rows[:1] + messages("b", 2, T0 + dt.timedelta(hours=1)))
+    out = q.dedupe(stream, f"{scratch}/out", f"{scratch}/ck", within="1 day")
+    assert sorted(r["message_id"] for r in out.collect()) == ["a-0", "a-1", "a-2", "b-0", "b-1"]
