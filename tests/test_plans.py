@@ -132,3 +132,20 @@ def test_raw_zone_drops_stale_landings_with_an_anti_join(spark, scratch):
     zone = rz.land_raw_files(spark.read.parquet(f"{SMALL}/landed_lines.parquet"), f"{scratch}/raw")
     plan = plan_text(zone)
     assert "LeftAnti" in plan and "LeftSemi" not in plan
+
+
+@pytest.mark.parametrize("job", [reports.revenue_by_country, reports.spend_by_customer,
+                                 reports.top_customers_per_country, reports.revenue_by_country_month,
+                                 documents.batch_search, messages.order_event_revenue],
+                         ids=lambda j: j.__name__)
+def test_results_do_not_depend_on_partition_count(spark, job):
+    from compare import rows_of
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = rows_of([tuple(r) for r in job(spark, ODD).collect()])
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        seven = rows_of([tuple(r) for r in job(spark, ODD).collect()])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert one == seven
