@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 # an optional fraction (or a bare fraction), optional exponent.
 NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# JSON type names as reported for a field's value.
-JSON_TYPES = ("array", "boolean", "number", "object", "string")
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

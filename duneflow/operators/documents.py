@@ -17,9 +17,6 @@ from duneflow.functions.json import (field_boolean, field_number, field_string,
                                      object_entries, select_where)
 from duneflow.session import configure
 
-PUT_COLUMNS = ("index_name", "doc_id", "version", "put_at", "source")
-
-
 def current_documents(puts: DataFrame) -> DataFrame:
     """One row per (index_name, doc_id): its current version, put_at and
     source text, plus ``doc``, the source parsed as a VARIANT."""
