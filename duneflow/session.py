@@ -90,3 +90,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def sizing(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+           min_partitions: int = 200) -> dict[str, str]:
+    """Partition sizes for jobs reading about ``input_bytes``.
+
+    Scans split files into pieces of ``partition_bytes``; shuffles start with
+    enough partitions that each holds about ``partition_bytes`` of the input
+    (shuffled data is usually smaller, after projection and map-side
+    aggregation), and adaptive execution coalesces them towards half that
+    size, so each task's share fits in executor memory and spills rarely.
+    Pass the result to the session builder or the cluster launcher.
+    """
+    partitions = max(min_partitions, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
