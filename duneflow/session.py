@@ -93,17 +93,23 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 
 def sizing(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
-           min_partitions: int = 200) -> dict[str, str]:
-    """Partition sizes for jobs reading about ``input_bytes``.
-
-    Scans split files into pieces of ``partition_bytes``; shuffles start with
-    enough partitions that each holds about ``partition_bytes`` of the input
-    (shuffled data is usually smaller, after projection and map-side
-    aggregation), and adaptive execution coalesces them towards half that
-    size, so each task's share fits in executor memory and spills rarely.
-    Pass the result to the session builder or the cluster launcher.
+           min_partitions: int = 200, max_partitions: int = 32768) -> dict[str, str]:
+    """Partition sizes for batch jobs reading about ``input_bytes``.
+
+    Scans split files into pieces of ``partition_bytes``. Shuffles start with
+    one partition per ``partition_bytes`` of input, between
+    ``min_partitions`` and ``max_partitions``: shuffled data is usually far
+    smaller than the input (after projection and map-side aggregation), and
+    every map task writes one block per shuffle partition, so block counts
+    grow with maps times partitions. Adaptive execution then coalesces
+    partitions towards half of ``partition_bytes`` and splits skewed ones,
+    so each task's share fits in executor memory and spills rarely.
+
+    Stateful streaming queries fix their state partition count from the
+    shuffle setting when first started; give them their own, smaller value.
     """
-    partitions = max(min_partitions, -(-input_bytes // partition_bytes))
+    wanted = -(-input_bytes // partition_bytes)
+    partitions = min(max_partitions, max(min_partitions, wanted))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),

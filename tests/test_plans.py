@@ -155,5 +155,6 @@ def test_sizing_scales_partitions_with_input():
     from duneflow.session import sizing
     small, large = sizing(10**9), sizing(100 * 2**40)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
+    assert large["spark.sql.shuffle.partitions"] == "32768"
+    assert sizing(2**40)["spark.sql.shuffle.partitions"] == "4096"
     assert large["spark.sql.files.maxPartitionBytes"] == str(256 * 2**20)
