@@ -119,6 +119,13 @@ def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_ingest(spark, tables_dir).rejects.select(*REJECT_COLUMNS)
 
 
+def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest both tables; returns (table_name, read, rejected, written): the
+    non-blank and blank lines read, the lines quarantined, and the typed rows
+    written, per table."""
+    return run_ingest(spark, tables_dir, "ingest-counts").counts
+
+
 def landed_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which top-level fields landed JSON objects carry, how often, how often
     null, and whether the mapping knows them (schema-drift report)."""

@@ -320,3 +320,19 @@ def test_landed_changes_match_brute_force(spark):
             want[(table, change)] += 1
     got = {(r["table_name"], r["change"]): r["records"] for r in jobs.landed_changes(spark, ODD).collect()}
     assert got == dict(want)
+
+
+def test_ingest_counts_match_brute_force(spark):
+    from collections import Counter
+    specs = odd_mapping()
+    typed, rejected = brute_ingest(odd_landed(), specs)
+    read = Counter()
+    for name, _, _ in odd_landed():
+        parts = name.split("/")
+        if len(parts) == 3 and parts[1] in specs and parts[2].endswith(".json") \
+                and not parts[2].startswith(("_", ".")):
+            read[parts[1]] += 1
+    rejects = Counter(r[0] for r in rejected)
+    got = {r["table_name"]: (r["read"], r["rejected"], r["written"])
+           for r in jobs.ingest_counts(spark, ODD).collect()}
+    assert got == {t: (read[t], rejects[t], len(typed[t])) for t in specs}
