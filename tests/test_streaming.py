@@ -144,3 +144,11 @@ def test_dedupe_within_a_lateness_bound(spark, scratch):
     write_batch(spark, src, rows[:1] + messages("b", 2, T0 + dt.timedelta(hours=1)))
     out = q.dedupe(stream, f"{scratch}/out", f"{scratch}/ck", within="1 day")
     assert sorted(r["message_id"] for r in out.collect()) == ["a-0", "a-1", "a-2", "b-0", "b-1"]
+
+
+def test_enqueue_keeps_caller_ids_and_makes_missing_ones(spark, scratch):
+    bodies = spark.createDataFrame([("mine-1", "signups", '{"event": "signup"}'),
+                                    (None, "signups", "plain text")],
+                                   "message_id string, queue_name string, body string")
+    got = {r["body"]: r["message_id"] for r in q.enqueue(bodies, f"{scratch}/queue").collect()}
+    assert got['{"event": "signup"}'] == "mine-1" and got["plain text"] not in (None, "mine-1")
