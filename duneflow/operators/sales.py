@@ -332,3 +332,16 @@ def near_miss_customer_ids(orders: DataFrame, customers: DataFrame) -> DataFrame
              .withColumn("key", norm(F.col("candidate_id"))))
     return (dropped.withColumn("key", norm(F.col("customer_id"))).join(known, "key")
             .select("order_id", "customer_id", "candidate_id"))
+
+
+def net_revenue_by_country(wide: DataFrame) -> DataFrame:
+    """Per country: orders, refunds (rows with a negative amount), gross
+    (sum of positive amounts), refunded (sum of negative amounts) and net
+    (sum of all non-null amounts); sums are null when nothing counts."""
+    amount = F.col("amount")
+    return wide.groupBy("country").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(amount < 0).alias("refunds"),
+        F.sum(F.when(amount > 0, amount)).alias("gross"),
+        F.sum(F.when(amount < 0, amount)).alias("refunded"),
+        F.sum(amount).alias("net"))

@@ -122,3 +122,8 @@ def near_miss_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders whose customer id matches a customer only after trim and case-fold."""
     return sales.near_miss_customer_ids(shop_orders(spark, tables_dir),
                                         shop_customers(spark, tables_dir))
+
+
+def net_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, refunds, gross, refunded and net amounts per country."""
+    return sales.net_revenue_by_country(wide_table(spark, tables_dir))
