@@ -71,10 +71,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     makes sure the context checkpoints there too. When neither is set and
     Spark runs locally, a fresh folder is made and set; on a cluster an unset
     folder is an error, because a machine-local folder would not be visible
-    to executors.
+    to executors. A remote (Spark Connect) session has no context here, and
+    the setting must be present.
     """
-    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        if root:
+            return root.rstrip("/")
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
     if root and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     if not root:
