@@ -13,33 +13,33 @@ from pyspark.sql import functions as F
 
 from duneflow.llm import decontamination, mixture, near_duplicates, shards, toxicity
 from duneflow.llm.queries import SHARDS, TARGETS, TOXIC
-from duneflow.llm.storage import stored
+from duneflow.llm.storage import stored, stored_ids
 from duneflow.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out toxic documents."""
     model = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels", ("doc_id", "toxic")))
-    toxic = stored(toxicity.score_toxicity(docs, model).where(F.col("score") >= TOXIC).select("doc_id").distinct(), "toxic")
+    toxic = stored_ids(toxicity.score_toxicity(docs, model).where(F.col("score") >= TOXIC).select("doc_id"), "toxic")
     return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near copies."""
-    copies = stored(near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct(), "near-copies")
+    copies = stored_ids(near_duplicates.near_duplicates(docs).where("not kept").select("doc_id"), "near-copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that hold a copy of a benchmark item."""
     items = read_table(spark, tables_dir, "benchmark", ("item_id", "text"))
-    found = stored(decontamination.find_contamination(docs, items).select("doc_id").distinct(), "contaminated")
+    found = stored_ids(decontamination.find_contamination(docs, items).select("doc_id"), "contaminated")
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents so that languages get their target shares of the tokens. Every document stays."""
-    extra = stored(mixture.mix(docs, "lang", TARGETS).where("copies > 1").select("doc_id", "copies").distinct(), "copies")
+    extra = stored_ids(mixture.mix(docs, "lang", TARGETS).where("copies > 1").select("doc_id", "copies"), "copies")
     repeats = F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)))).alias("copy")
     return docs.join(extra, "doc_id", "left").select(*docs.columns, repeats).select(docs.columns)
 

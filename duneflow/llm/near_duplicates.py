@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duneflow.llm.shingles import WordHashes, shingle_set
-from duneflow.llm.storage import small_batches, stored
+from duneflow.llm.storage import small_batches, stored, stored_ids
 from duneflow.operators.graph import components
 
 BANDS, ROWS = 48, 5
@@ -234,7 +234,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The full shingle sets of the documents whose ``id`` is in ``ids``."""
-    wanted = ids.select(F.col("id").alias("doc_id")).distinct()
+    wanted = stored_ids(ids.select(F.col("id").alias("doc_id")), "wanted-ids")
     return stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles binary"), "shingle-sets")
 
 
