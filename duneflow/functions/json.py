@@ -22,15 +22,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _wrapped(t: Column) -> tuple[Column, Column]:
-    digest = F.sha2(t, 256)
-    return F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), digest, F.lit('"]'))), digest
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def is_strict_json(text: Column | str) -> Column:
     """True when ``text``, apart from surrounding white space, is one JSON value."""
-    wrapped, digest = _wrapped(_col(text))
-    return F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == digest, F.lit(False))
+    return parse_strict(text).isNotNull()
 
 
 def parse_strict(text: Column | str) -> Column:
@@ -39,9 +38,14 @@ def parse_strict(text: Column | str) -> Column:
     The text is parsed once, inside the wrapping array. A parsed JSON ``null``
     is a VARIANT null, which is not a SQL null.
     """
-    wrapped, digest = _wrapped(_col(text))
-    ok = F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == digest, F.lit(False))
-    return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
+    t = _col(text)
+
+    def checked(digest: Column) -> Column:
+        wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), digest, F.lit('"]')))
+        return _once(wrapped, lambda w: F.when(
+            F.try_variant_get(w, "$[1]", "string") == digest, F.try_variant_get(w, "$[0]", "variant")))
+
+    return _once(F.sha2(t, 256), checked)
 
 
 def json_type(v: Column) -> Column:
@@ -103,6 +107,13 @@ def field_text(v: Column, path: str) -> Column:
             .when(kind.isNotNull() & (kind != "null"), F.to_json(f)))
 
 
+def all_strings(v: Column) -> Column:
+    """Every string value at any depth of a VARIANT, in order; names of members are none."""
+    quoted = F.regexp_extract_all(F.to_json(v), F.lit(r'"(?:[^"\\\\]|\\\\.)*+":?'.replace("\\\\", "\\")), 0)
+    values = F.filter(quoted, lambda s: ~s.endswith(":"))
+    return F.from_json(F.concat(F.lit("["), F.array_join(values, ","), F.lit("]")), "array<string>")
+
+
 def object_entries(v: Column) -> Column:
     """The top-level members of a JSON object as a map of key to VARIANT.
 

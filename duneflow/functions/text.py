@@ -10,5 +10,9 @@ TOKEN_PATTERN = r"[\p{L}\p{N}_]+"
 
 
 def tokens(text: Column) -> Column:
-    """Lower-cased tokens of ``text`` in order; accents are kept."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+    """Lower-cased tokens of ``text`` in order; accents are kept.
+
+    Tokens are cut out first: lower-casing can turn a letter into a letter and
+    a mark, which would end a token there.
+    """
+    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), 0), F.lower)

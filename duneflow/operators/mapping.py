@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
 
 from duneflow.functions.json import (field, field_boolean, field_number, field_text, is_object,
                                      parse_strict, select_where)
@@ -82,11 +82,20 @@ def json_path(name: str) -> str:
     return "$['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
 
-def convert(v: Column, mapping: ColumnMapping) -> Column:
+def written_text(line: Column, name: str) -> Column:
+    """The top-level member ``name`` of a JSON line as text, numbers with all their digits."""
+    return F.from_json(line, StructType([StructField(name, StringType())]))[name]
+
+
+def convert(v: Column, mapping: ColumnMapping, line: Column | None = None) -> Column:
     path = json_path(mapping.source_name)
     target = mapping.target_type.strip().lower()
     if target == "string":
         value = field_text(v, path)
+        if line is not None:
+            # A number parsed as a double may have lost digits: take it from the line.
+            inexact = F.coalesce(F.schema_of_variant(field(v, path)) == "DOUBLE", F.lit(False))
+            value = F.when(inexact, written_text(line, mapping.source_name)).otherwise(value)
     elif target in NUMERIC_TYPES:
         value = field_number(v, path).try_cast(target)
     elif target == "boolean":
@@ -101,10 +110,11 @@ def apply_mapping(parsed: DataFrame, spec: TableSpec, payload: str = "payload",
     """One select turning a VARIANT column into the spec's typed columns.
 
     ``keep`` lists columns of ``parsed`` carried through before the mapped
-    ones (for example the line's file and number).
+    ones (for example the line's file and number). Where ``parsed`` still has the
+    ``line``, text columns take numbers from it, since parsing rounds long ones.
     """
-    v = F.col(payload)
-    return parsed.select(*keep, *[convert(v, c) for c in spec.columns])
+    v, line = F.col(payload), F.col("line") if "line" in parsed.columns else None
+    return parsed.select(*keep, *[convert(v, c, line) for c in spec.columns])
 
 
 def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -116,9 +126,9 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """
     configure(lines.sparkSession)
     text = F.col(line)
-    parsed = parse_strict(text)
     blank = F.coalesce(text.rlike(r"^\s*$"), F.lit(True))
-    return (lines.withColumn("payload", F.when(~blank & is_object(parsed), parsed))
+    lines = lines.withColumn("payload", parse_strict(text))
+    return (lines.withColumn("payload", F.when(~blank & is_object(F.col("payload")), F.col("payload")))
             .withColumn("status", F.when(blank, F.lit("blank"))
                         .when(F.col("payload").isNotNull(), F.lit("accepted"))
                         .otherwise(F.lit("rejected"))))

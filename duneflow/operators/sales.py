@@ -97,12 +97,20 @@ def limit_rows(wide: DataFrame, n: int = 5) -> DataFrame:
     return wide.limit(n)
 
 
-def row_counts(orders: DataFrame, customers: DataFrame, wide: DataFrame) -> DataFrame:
-    """Rows of each stage of the wide-table job as (stage, rows)."""
-    def count(df: DataFrame, stage: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), "rows")
-    return count(customers, "customers").unionByName(count(orders, "orders")).unionByName(
-        count(wide, "joined"))
+def row_counts(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Rows of each stage of the wide-table job as (stage, rows).
+
+    Each table is read once, for its rows per customer id. The wide table has a
+    row for each pair with one id, so that the products of these counts add up
+    to its size.
+    """
+    per_id = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("c")).join(
+        orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("o")), "customer_id", "full")
+    total = lambda rows: F.coalesce(F.sum(rows), F.lit(0))
+    sums = per_id.agg(total(F.col("c")).alias("customers"), total(F.col("o")).alias("orders"),
+                      total(F.col("c") * F.col("o")).alias("joined"))
+    return sums.select(F.stack(F.lit(3), *[x for s in ("customers", "orders", "joined")
+                                           for x in (F.lit(s), F.col(s))]).alias("stage", "rows"))
 
 
 def unmatched_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -135,11 +143,11 @@ def duplicate_customer_ids(customers: DataFrame) -> DataFrame:
 def country_revenue_share(wide: DataFrame) -> DataFrame:
     """Revenue per country and its share of the total of all non-null amounts.
 
-    The total is a scalar subquery: one value computed once and handed to
-    every task, so no step gathers the per-country rows in one place.
+    The total is a scalar subquery over the per-country rows, whose shuffle
+    both share, so the wide table is joined once.
     """
-    total = wide.agg(F.sum("amount")).scalar()
     per_country = wide.groupBy("country").agg(F.sum("amount").alias("revenue"))
+    total = per_country.agg(F.sum("revenue")).scalar()
     return per_country.select("country", "revenue",
                               F.try_divide(F.col("revenue"), total).alias("share"))
 

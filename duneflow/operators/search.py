@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duneflow.functions.json import field_string, select_where
+from duneflow.functions.json import all_strings, field_string, select_where
 from duneflow.functions.text import tokens
 from duneflow.operators.messages import payload_of
 from duneflow.session import configure
@@ -45,13 +45,11 @@ def document_text(docs: DataFrame) -> DataFrame:
 
 def message_text(messages: DataFrame, index_name: str = "messages") -> DataFrame:
     """(index_name, doc_id, text) of distinct messages: the doc id is the
-    message id and the text joins the payload's top-level string values (the
-    raw body for a body that is not JSON)."""
+    message id and the text joins the payload's string values at every depth
+    (the raw body for a body that is not JSON)."""
     configure(messages.sparkSession)
     payload, _ = payload_of(F.col("body"))
-    members = F.map_values(F.try_variant_get(payload, "$", "map<string,variant>"))
-    strings = F.filter(members, lambda m: F.schema_of_variant(m) == "STRING")
-    text = F.array_join(F.transform(strings, lambda m: F.try_variant_get(m, "$", "string")), " ")
+    text = F.array_join(all_strings(payload), " ")
     # Copies of a message are identical rows: a distinct over all of them is a
     # hash aggregation that combines copies map-side.
     distinct = messages.select("message_id", "queue_name", "body", "sent_at").distinct()
@@ -89,30 +87,15 @@ def query_terms(requests: DataFrame) -> DataFrame:
                            F.explode(F.array_distinct(tokens(F.col("query_text")))).alias("term"))
 
 
-def top_per_group(df: DataFrame, group: list[str], order: list[Column], k: Column | int,
-                  rank_name: str = "rank", slice_on: str = "doc_id", slices: int = 32,
-                  count_name: str | None = None) -> DataFrame:
+def top_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
+                  rank_name: str = "rank") -> DataFrame:
     """Rows ranked 1..k within each group, by ``order`` (which must be total).
 
-    Round one ranks within ``slices`` hash slices of a group and keeps k per
-    slice; round two ranks the survivors. The top k survivors are the top k
-    of the group. With ``count_name``, each kept row also carries the number
-    of rows of its whole group: round one counts each slice, and round two
-    adds the counts carried by each slice's first row.
+    As ``k`` is a plain number, every task first keeps its own best k rows of a
+    group, so that few rows are shuffled however large a group is.
     """
-    limit = k if isinstance(k, Column) else F.lit(k)
-    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(slice_on), F.lit(slices)))
-    by_slice = Window.partitionBy(*group, "_slice")
-    first = sliced.withColumn("_r", F.row_number().over(by_slice.orderBy(*order)))
-    if count_name:
-        first = first.withColumn("_n", F.count(F.lit(1)).over(by_slice))
-    first = first.where(F.col("_r") <= limit)
-    by_group = Window.partitionBy(*group)
-    ranked = first.withColumn(rank_name, F.row_number().over(by_group.orderBy(*order)))
-    if count_name:
-        ranked = ranked.withColumn(count_name, F.sum(
-            F.when(F.col("_r") == 1, F.col("_n")).otherwise(F.lit(0))).over(by_group))
-    return ranked.where(F.col(rank_name) <= limit).drop("_slice", "_r", "_n")
+    ranked = df.withColumn(rank_name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.where(F.col(rank_name) <= k)
 
 
 def score_hits(toks: DataFrame, requests: DataFrame, stats: DataFrame | None = None) -> DataFrame:
@@ -144,16 +127,19 @@ def score_hits(toks: DataFrame, requests: DataFrame, stats: DataFrame | None = N
 
 def rank_hits(hits: DataFrame, requests: DataFrame) -> DataFrame:
     """Top ``size`` hits per request (null size: 10) with the true hit count:
-    (request_id, rank, doc_id, score, total_hits). The count is taken in the
-    same ranking pass, so hits are scored once. Scores are compared after
-    rounding to 10 decimals so float summation noise does not break ties
-    that doc_id should break."""
-    sized = hits.join(requests.select("request_id", F.coalesce("size", F.lit(DEFAULT_SIZE))
-                                      .alias("size")), "request_id")
+    (request_id, rank, doc_id, score, total_hits).
+
+    Hits are counted apart from the ranking, over the same shuffled scores. The
+    largest size asked for bounds the ranking. Scores are compared after
+    rounding to 10 decimals so float summation noise does not break ties that
+    doc_id should break."""
+    sizes = requests.select("request_id", F.coalesce("size", F.lit(DEFAULT_SIZE)).alias("size"))
+    most = sizes.agg(F.max("size")).first()[0] or 0
+    totals = hits.groupBy("request_id").agg(F.count("score").alias("total_hits"))
     order = [F.round("score", 10).desc(), F.col("doc_id").asc()]
-    top = top_per_group(sized, ["request_id"], order, F.col("size"), count_name="total_hits")
-    return top.select("request_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score",
-                      F.col("total_hits").cast("bigint").alias("total_hits"))
+    top = top_per_group(hits, ["request_id"], order, most)
+    return (top.join(sizes, "request_id").where(F.col("rank") <= F.col("size")).join(totals, "request_id")
+            .select("request_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score", "total_hits"))
 
 
 def batch_search(docs: DataFrame, requests: DataFrame) -> DataFrame:
@@ -180,20 +166,21 @@ def phrase_matches(docs: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, doc_id, occurrences) for documents holding a query's
     tokens (two or more) consecutively and in order.
 
-    Query token j matches document position p when the terms agree; the
-    phrase starts at p - j, and a start is a match when all m query
-    positions agree on it.
+    Documents that hold all of a query's words are found first, by one row per
+    word. Only in these is the phrase looked for, within their own tokens.
     """
     toks = tokenized(document_text(docs))
-    positions = toks.select("index_name", "doc_id", F.posexplode("tokens").alias("pos", "term"))
-    q = requests.select("request_id", "index_name", tokens(F.col("query_text")).alias("qt"))
-    q = q.where(F.size("qt") >= 2)
-    qpos = q.select("request_id", "index_name", F.size("qt").alias("m"),
-                    F.posexplode("qt").alias("j", "term"))
-    starts = (qpos.join(positions, ["index_name", "term"])
-              .groupBy("request_id", "doc_id", (F.col("pos") - F.col("j")).alias("start"), "m")
-              .agg(F.count(F.lit(1)).alias("agree")).where(F.col("agree") == F.col("m")))
-    return starts.groupBy("request_id", "doc_id").agg(F.count(F.lit(1)).alias("occurrences"))
+    q = requests.select("request_id", "index_name", tokens(F.col("query_text")).alias("qt")).where(F.size("qt") >= 2)
+    words = F.array_distinct("qt")
+    terms = q.select("request_id", "index_name", F.size(words).alias("n"), F.explode(words).alias("term"))
+    held = toks.select("index_name", "doc_id", F.explode(F.array_distinct("tokens")).alias("term"))
+    full = (terms.join(held, ["index_name", "term"]).groupBy("request_id", "index_name", "doc_id", "n")
+            .agg(F.count(F.lit(1)).alias("found")).where("found = n"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("tokens") - F.size("qt") + 1, F.lit(1)))
+    matches = F.size(F.filter(starts, lambda p: F.slice("tokens", p, F.size("qt")) == F.col("qt")))
+    return (full.select("request_id", "index_name", "doc_id").join(toks, ["index_name", "doc_id"])
+            .join(q.select("request_id", "qt"), "request_id")
+            .select("request_id", "doc_id", matches.cast("bigint").alias("occurrences")).where("occurrences > 0"))
 
 
 def highlight_pattern(query_tokens: Column) -> Column:

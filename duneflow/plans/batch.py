@@ -127,11 +127,7 @@ def sql_query(spark: SparkSession, tables_dir: str, sql: str = AD_HOC_SQL) -> Da
     return run_sql(spark, sql, DEFAULT_DATABASE)
 
 
-# The wide-table job step by step -----------------------------------------
-# Each step of building the wide table, runnable on its own over the tables.
-
-DIMENSION_KEY = "cust_customer_id"
-
+# Single steps over the shop's tables ---------------------------------------
 
 def write_parquet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the order table as Parquet to a fresh folder; read it back."""
@@ -169,25 +165,39 @@ def apply_mapping_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "path", "line_no")
 
 
-def rename_column_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customers with the key renamed, so it cannot clash in the join."""
-    return shop_customers(spark, tables_dir).withColumnRenamed("customer_id", DIMENSION_KEY)
+def _wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.wide_orders(shop_orders(spark, tables_dir), shop_customers(spark, tables_dir))
 
 
 def inner_equi_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders inner-joined to customers on the one key; both keys kept."""
-    customers = rename_column_job(spark, tables_dir)
-    orders = shop_orders(spark, tables_dir)
-    return orders.join(customers, orders["customer_id"] == customers[DIMENSION_KEY], "inner")
+    """Country and amount of every order with a known customer."""
+    return _wide(spark, tables_dir).select("order_id", "country", "amount")
+
+
+def rename_column_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders as the finance export names them."""
+    return shop_orders(spark, tables_dir).withColumnsRenamed({"amount": "order_value", "order_date": "booked_on"})
 
 
 def drop_column_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The join with the duplicate key removed."""
-    return inner_equi_join_job(spark, tables_dir).drop(DIMENSION_KEY)
+    """The wide table without what identifies a person."""
+    return _wide(spark, tables_dir).drop("customer_name", "email")
 
 
 def select_alias_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The eight wide-table columns in order, ``name`` as ``customer_name``."""
-    joined = drop_column_job(spark, tables_dir)
-    return joined.select("order_id", "customer_id", F.col("name").alias("customer_name"), "email",
-                         "country", "product", "amount", "order_date")
+    """A mailing list of buyers with what they bought."""
+    return _wide(spark, tables_dir).select(F.col("email").alias("recipient"), F.col("customer_name").alias("salutation"), "product")
+
+
+def sales_from_json_files(spark: SparkSession, folder: str, mappings: DataFrame, run: str) -> DataFrame:
+    """The batch flow from a folder of JSON files, ``<folder>/<table>/<name>.json``.
+
+    Lands the files of all tables of ``mappings``, ingests and publishes them,
+    sets rejected lines aside, and publishes the wide table, which it returns.
+    All it writes goes to the folder ``run``. A run over the same files gives
+    the same rows.
+    """
+    specs = load_specs(mappings)
+    rz.land_raw_files(rz.read_json_files(spark, folder, tuple(specs)), f"{run}/landed", tuple(specs))
+    tables = ingest_plan.ingest(spark, f"{run}/landed", specs, f"{run}/warehouse").tables
+    return build_customer_orders(tables["orders"], tables["customers"], f"{run}/warehouse/customer_orders").table

@@ -90,9 +90,12 @@ def use_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> None:
 def sql_query(spark: SparkSession, sql: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Run caller-supplied Spark SQL with ``database`` as the default.
 
-    The statement runs in a child session, so the caller's current database
-    is left as it was; published tables are shared through the catalog.
+    It runs in the caller's session, under its settings. Names are resolved
+    when the statement is read, after which the current database is put back.
     """
-    session = spark.newSession()
-    session.catalog.setCurrentDatabase(database)
-    return session.sql(sql)
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        return spark.sql(sql)
+    finally:
+        spark.catalog.setCurrentDatabase(before)

@@ -30,11 +30,13 @@ def put_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_all(docs: DataFrame, size: int = MATCH_ALL_SIZE) -> DataFrame:
     """Per index, the ``size`` smallest ids with their source, and the true
-    number of current documents of the index."""
-    first = search.top_per_group(docs, ["index_name"], [F.col("doc_id").asc()], size, "_rank",
-                                 count_name="total")
-    return first.select("index_name", "doc_id", F.col("doc").alias("source"),
-                        F.col("total").cast("bigint").alias("total"))
+    number of current documents of the index. Ids are picked first, and only
+    then are the sources of these few joined."""
+    ids = docs.select("index_name", "doc_id")
+    first = search.top_per_group(ids, ["index_name"], [F.col("doc_id").asc()], size).drop("rank")
+    totals = ids.groupBy("index_name").agg(F.count("doc_id").alias("total"))
+    return (docs.join(first, ["index_name", "doc_id"]).join(totals, "index_name")
+            .select("index_name", "doc_id", F.col("doc").alias("source"), "total"))
 
 
 def search_match_all(spark: SparkSession, tables_dir: str) -> DataFrame:

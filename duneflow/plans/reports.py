@@ -43,8 +43,7 @@ def limit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of both inputs and of the join."""
-    orders, customers = shop_orders(spark, tables_dir), shop_customers(spark, tables_dir)
-    return sales.row_counts(orders, customers, sales.wide_orders(orders, customers))
+    return sales.row_counts(shop_orders(spark, tables_dir), shop_customers(spark, tables_dir))
 
 
 def unmatched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

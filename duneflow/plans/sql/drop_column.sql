@@ -1,3 +1 @@
--- The join without the duplicate key.
-SELECT o.order_id, o.customer_id, o.product, o.amount, o.order_date, c.name, c.email, c.country
-FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
+SELECT o.order_id, o.customer_id, c.country, o.product, o.amount, o.order_date FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id

@@ -1,4 +1 @@
--- Orders joined to customers on the key, both key columns kept.
-SELECT o.order_id, o.customer_id, o.product, o.amount, o.order_date,
-       c.customer_id AS cust_customer_id, c.name, c.email, c.country
-FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
+SELECT o.order_id, c.country, o.amount FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id

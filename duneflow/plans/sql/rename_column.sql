@@ -1,2 +1 @@
--- Customers with the key column renamed.
-SELECT customer_id AS cust_customer_id, name, email, country FROM shop_customers
+SELECT order_id, customer_id, product, amount AS order_value, order_date AS booked_on FROM shop_orders

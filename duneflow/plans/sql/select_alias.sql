@@ -1,7 +1 @@
--- The eight wide-table columns in order.
-WITH wide AS (
-  SELECT o.order_id, o.customer_id, c.name AS customer_name, c.email, c.country,
-         o.product, o.amount, o.order_date
-  FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
-)
-SELECT * FROM wide
+SELECT c.email AS recipient, c.name AS salutation, o.product FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id

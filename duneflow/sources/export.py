@@ -50,10 +50,13 @@ def as_text(df: DataFrame) -> DataFrame:
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
     """Write ``df`` as delimited text with one header line per file.
 
-    Existing data at ``path`` is an error unless ``mode`` says otherwise."""
+    Existing data at ``path`` is an error unless ``mode`` says otherwise. An
+    empty value is an empty field, but ``""`` where it is all of its row: readers
+    skip empty lines."""
+    empty = '""' if len(df.columns) == 1 else ""
     (as_text(df).write.mode(mode).options(**_OPTIONS)
      .option("sep", sep).option("header", "true").option("quoteAll", "false")
-     .option("nullValue", "").option("emptyValue", "").csv(path))
+     .option("nullValue", "").option("emptyValue", empty).csv(path))
 
 
 def read_delimited(spark: SparkSession, path: str, columns: list[str], sep: str = ",") -> DataFrame:

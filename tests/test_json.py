@@ -81,3 +81,34 @@ def test_operators_apply_their_json_settings(spark):
     df = spark.createDataFrame([("m1", '{"a":1,"a":2}')], "message_id string, body string")
     row = parse_json_or_raw(df).selectExpr("to_json(payload) p", "is_raw").first()
     assert (row["p"], row["is_raw"]) == ('{"a":2}', False)
+
+
+def test_long_numbers_keep_their_digits_in_text_columns(spark):
+    from duneflow.operators.mapping import ColumnMapping, TableSpec, accepted_objects, apply_mapping
+    digits = "123456789012345678901234567890123456789012345"
+    lines = spark.createDataFrame([('{"id": 1, "id": ' + digits + "}",), ('{"id": "007"}',), ('{"id": [1, "a"]}',)], "line string")
+    spec = TableSpec("t", (ColumnMapping("id", "string", "id", "string"),))
+    rows = apply_mapping(accepted_objects(lines, ("line",)), spec).collect()
+    assert [r["id"] for r in rows] == [digits, "007", '[1,"a"]']
+
+
+def test_strings_are_found_at_every_depth(spark):
+    from pyspark.sql import functions as F
+
+    from duneflow.functions.json import all_strings, parse_strict
+    texts = ['{"a": "x: \\"y\\"", "b": {"c": ["z", 1, {"d": "w:"}]}}', '["p", ["q"]]', '"alone"', "5", '{"k\\"": "é\\\\"}']
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, body string").select("n", all_strings(parse_strict(F.col("body"))).alias("s"))
+    assert [r["s"] for r in rows.orderBy("n").collect()] == [['x: "y"', "z", "w:"], ["p", "q"], ["alone"], [], ["é\\"]]
+
+
+def test_tokens_are_cut_before_lower_casing(spark):
+    from pyspark.sql import functions as F
+
+    from duneflow.functions.text import tokens
+    assert spark.range(1).select(tokens(F.lit("İstanbul, ÉTÉ_2")).alias("t")).first()["t"] == ["i̇stanbul", "été_2"]
+
+
+def test_one_column_exports_keep_empty_rows(spark, tmp_path):
+    from duneflow.sources.export import export_delimited
+    rows = spark.createDataFrame([("a",), (None,), ("",), ("  b ",)], "x string")
+    assert sorted(r["x"] for r in export_delimited(rows, f"{tmp_path}/one").collect()) == ["", "", "  b ", "a"]

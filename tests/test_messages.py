@@ -143,14 +143,21 @@ def test_envelope_time_is_one_value_per_run(spark):
     assert len(rows) == 1
 
 
+def strings_of(value):
+    """String values at every depth."""
+    if isinstance(value, str):
+        return [value]
+    inner = value.values() if isinstance(value, dict) else value if isinstance(value, list) else []
+    return [s for v in inner for s in strings_of(v)]
+
+
 def test_search_messages_matches_brute_force(spark, queue):
     from brute import bm25_rank, tokens
     by_id, _ = queue
     docs = {}
     for mid, r in by_id.items():
         p = payload(r[2])
-        strings = [v for v in p.values() if isinstance(v, str)] if isinstance(p, dict) else []
-        docs[mid] = tokens(" ".join(strings))
+        docs[mid] = tokens(" ".join(strings_of(p)))
     requests = duckdb.sql(f"SELECT * FROM read_parquet('{ODD}/search_requests.parquet')").fetchall()
     want = {}
     for request_id, _, query_text, size in requests:

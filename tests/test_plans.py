@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import pytest
 from compare import compare_sql, duck
 from conftest import ODD, SMALL
@@ -127,11 +129,11 @@ def test_search_filters_tokens_to_query_terms_before_aggregating(spark):
     assert semi and all("BroadcastHashJoin" in line for line in semi)
 
 
-def test_raw_zone_drops_stale_landings_with_an_anti_join(spark, scratch):
+def test_raw_zone_scans_its_lines_once(spark, scratch):
     from duneflow.sources import raw_zone as rz
     zone = rz.land_raw_files(spark.read.parquet(f"{SMALL}/landed_lines.parquet"), f"{scratch}/raw")
     plan = plan_text(zone)
-    assert "LeftAnti" in plan and "LeftSemi" not in plan
+    assert "LeftSemi" in plan and plan.count("line_no:bigint") == 1
 
 
 @pytest.mark.parametrize("job", [reports.revenue_by_country, reports.spend_by_customer,
@@ -158,3 +160,11 @@ def test_sizing_scales_partitions_with_input():
     assert large["spark.sql.shuffle.partitions"] == "32768"
     assert sizing(2**40)["spark.sql.shuffle.partitions"] == "4096"
     assert large["spark.sql.files.maxPartitionBytes"] == str(256 * 2**20)
+
+
+def test_ranking_limits_rows_before_they_are_shuffled(spark):
+    from duneflow.operators.search import top_per_group
+    hits = spark.createDataFrame([(1, "a", 1.0)], "request_id long, doc_id string, score double").repartition(4)
+    plan = plan_text(top_per_group(hits, ["request_id"], [F.col("score").desc()], 10))
+    before, after = plan.split("hashpartitioning(request_id", 1)
+    assert "WindowGroupLimit" in before and "WindowGroupLimit" in after
