@@ -7,8 +7,9 @@ on. Two texts' walks fall into step again soon after an edit, so that few edits
 change few of the steps: edit distance has become Hamming distance, which
 sampling keeps. A fingerprint holds 64 sampled steps, a byte each.
 
-Walks start anew every 512 characters, so that those of all texts advance
-together, and sampled steps are chosen by jumps: as a text grows, a sample
+Walks start anew about every 512 characters, so that those of all texts advance
+together: each at the run with the smallest hash of the next 64, which is the
+same one if the text before has become a little longer or shorter. Sampled steps are chosen by jumps: as a text grows, a sample
 stays where it is or moves into what is new.
 """
 
@@ -25,6 +26,7 @@ from pyspark.sql.types import StringType
 SAMPLES = 64
 STRETCH = 512
 STEPS = 2 * STRETCH
+SEARCHED = 64
 RUN = 4
 #: Sampled steps that form one band, and the likeness from which texts count as edits of each other.
 BAND = 4
@@ -76,7 +78,9 @@ def fingerprints(texts: list[str | None]) -> list[str]:
 
     order = np.argsort(step.ravel(), kind="stable")
     until = np.searchsorted(step.ravel()[order], np.arange(STEPS + 1))
-    taken, at = np.zeros(order.size, np.uint8), walks.copy()
+    near = np.minimum(walks[:, None] + np.arange(SEARCHED), last[:, None] - 1)
+    at = near[np.arange(len(near)), hashes[near].argmin(axis=1)]
+    taken = np.zeros(order.size, np.uint8)
     for t in range(STEPS):
         here = hashes[at]
         now = order[until[t] : until[t + 1]]
