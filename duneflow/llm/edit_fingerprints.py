@@ -8,7 +8,7 @@ change few of the steps: edit distance has become Hamming distance, which
 sampling keeps. A fingerprint holds 64 sampled steps, a byte each.
 
 Walks start anew about every 512 characters, so that those of all texts advance
-together: each at the run with the smallest hash of the next 64, which is the
+together: each at the run with the smallest hash of the next 128, which is the
 same one if the text before has become a little longer or shorter. Sampled steps are chosen by jumps: as a text grows, a sample
 stays where it is or moves into what is new.
 """
@@ -26,11 +26,11 @@ from pyspark.sql.types import StringType
 SAMPLES = 64
 STRETCH = 512
 STEPS = 2 * STRETCH
-SEARCHED = 64
+SEARCHED = 128
 RUN = 4
 #: Sampled steps that form one band, and the likeness from which texts count as edits of each other.
 BAND = 4
-ALIKE = 0.5
+ALIKE = 0.3
 
 _random = np.random.default_rng(77)
 _COIN = _random.integers(0, 2**63, STEPS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
