@@ -94,7 +94,7 @@ def fingerprints(texts: list[str | None]) -> list[str]:
 @F.pandas_udf(StringType())
 def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for texts in batches:
-        yield pd.Series([f for start in range(0, len(texts), 1024) for f in fingerprints(texts.iloc[start : start + 1024].tolist())], dtype=object)
+        yield pd.Series([f for start in range(0, len(texts), 256) for f in fingerprints(texts.iloc[start : start + 256].tolist())], dtype=object)
 
 
 def likeness(one: Column, other: Column) -> Column:
