@@ -9,13 +9,14 @@ put very many times never gathers its puts in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duneflow.functions.dates import iso_day, month_start
 from duneflow.functions.json import (field_boolean, field_number, field_string, json_type,
                                      object_entries, select_where)
-from duneflow.session import configure
+from duneflow.session import checkpoint_root, configure
+
 
 def current_documents(puts: DataFrame) -> DataFrame:
     """One row per (index_name, doc_id): its current version, put_at and
@@ -27,6 +28,34 @@ def current_documents(puts: DataFrame) -> DataFrame:
                     F.try_parse_json("cur.source").alias("doc")))
 
 
+def document_history(puts: DataFrame, partitions: int | None = None) -> DataFrame:
+    """From when to when each version of a document was the current one.
+
+    A put takes effect unless a higher version came before it or with it, and
+    lasts until the next that does; the last has no end.
+
+    One document may hold a large share of all puts, so puts are ranged by
+    document and time, and each range works out its own part. What a document's
+    earlier and later ranges add is at most one row per range, and is broadcast.
+    """
+    document = ["index_name", "doc_id"]
+    ranges = partitions or int(puts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(puts.sparkSession)
+    ranged = (puts.groupBy(*document, "put_at").agg(F.max("version").alias("version"))
+              .repartitionByRange(ranges, *document, "put_at").withColumn("part", F.spark_partition_id()).checkpoint())
+    slice_order = Window.partitionBy("part", *document).orderBy("put_at")
+    slices = Window.partitionBy(*document).orderBy("part")
+    before = (ranged.groupBy("part", *document).agg(F.max("version").alias("high"))
+              .withColumn("before", F.max("high").over(slices.rowsBetween(Window.unboundedPreceding, -1)))
+              .where("before is not null").drop("high"))
+    current = (ranged.withColumn("high", F.max("version").over(slice_order)).join(F.broadcast(before), ["part", *document], "left")
+               .where(F.col("version") >= F.greatest("high", "before")))
+    after = (current.groupBy("part", *document).agg(F.min("put_at").alias("start"))
+             .withColumn("after", F.lead("start").over(slices)).where("after is not null").drop("start"))
+    return (current.withColumn("next", F.lead("put_at").over(slice_order)).join(F.broadcast(after), ["part", *document], "left")
+            .select(*document, "version", F.col("put_at").alias("valid_from"), F.coalesce("next", "after").alias("valid_to")))
+
+
 def of_index(docs: DataFrame, index_name: str) -> DataFrame:
     return docs.where(F.col("index_name") == index_name)
 

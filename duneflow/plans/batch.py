@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from duneflow.operators import sales
+from duneflow.operators import buyers, sales
 from duneflow.operators.mapping import load_specs
 from duneflow.plans import ingest as ingest_plan
 from duneflow.plans.catalog import (DEFAULT_DATABASE, publish_derived_table, publish_table,
@@ -147,6 +147,13 @@ def overwrite_parquet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the cleaned order table and read it by name."""
+    run = new_run_folder(spark, "clean-orders")
+    cleaned = buyers.clean_orders(shop_orders(spark, tables_dir), shop_customers(spark, tables_dir))
+    return publish_derived_table(cleaned, "clean_orders", f"{run}/warehouse/clean_orders")
+
+
 def publish_derived_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the spend-by-customer report with the schema derived from it."""
     run = new_run_folder(spark, "derived")

@@ -112,6 +112,11 @@ def phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.phrase_matches(current(spark, tables_dir), search_requests(spark, tables_dir))
 
 
+def document_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each version of every document was the current one."""
+    return docs_op.document_history(doc_puts(spark, tables_dir))
+
+
 def search_text(docs: DataFrame, index_name: str, query_text: str,
                 size: int = search.DEFAULT_SIZE) -> DataFrame:
     """Rank one index's documents against ``query_text``:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duneflow.operators import buyers
 from duneflow.operators import documents as docs_op
 from duneflow.operators import messages as msg
 from duneflow.operators import search
@@ -68,6 +69,11 @@ def customer_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.coalesce("open_tickets", zero).alias("open_tickets"))
 
 
+def customer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of each customer, by the pauses between their events."""
+    return buyers.customer_sessions(queue_messages(spark, tables_dir))
+
+
 def search_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every saved search request run against the queue's messages as one
     index of documents (the words of their string values), ranked by BM25."""

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duneflow.operators import sales
+from duneflow.operators import buyers, sales
 from duneflow.sources.tables import shop_customers, shop_orders
 
 
@@ -126,3 +126,18 @@ def near_miss_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def net_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, refunds, gross, refunded and net amounts per country."""
     return sales.net_revenue_by_country(wide_table(spark, tables_dir))
+
+
+def linked_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer accounts grouped by shared contact details."""
+    return buyers.linked_customers(shop_customers(spark, tables_dir))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many buyers of each first month came back in each later month."""
+    return buyers.customer_retention(shop_orders(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers bought both of every two products."""
+    return buyers.products_bought_together(shop_orders(spark, tables_dir))
