@@ -9,8 +9,11 @@ trading account places a large share of all orders) adaptive execution splits.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from duneflow.functions.dates import iso_day, month_start
 from duneflow.session import checkpoint_root
@@ -152,15 +155,17 @@ def country_revenue_share(wide: DataFrame) -> DataFrame:
                               F.try_divide(F.col("revenue"), total).alias("share"))
 
 
-def top_customers_per_country(wide: DataFrame, k: int = 3, slices: int = 64) -> DataFrame:
+def top_customers_per_country(wide: DataFrame, k: int = 3, slices: int | None = None) -> DataFrame:
     """The ``k`` biggest-spending customer ids of each non-null country.
 
     Ranked by total spent (nulls last), ties by customer id. A country may hold
     a large share of all customers, so ranking runs in two rounds: first within
-    ``slices`` hash slices of each country, keeping ``k`` per slice, then over
-    the at most ``slices * k`` survivors of the country. The top ``k`` of the
-    survivors are exactly the top ``k`` of the country.
+    hash slices of each country, as many as there are shuffle partitions unless
+    ``slices`` is given, then over the at most ``slices * k`` survivors of the
+    country. The top ``k`` of the survivors are exactly the top ``k`` of the
+    country.
     """
+    slices = slices or int(wide.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spent = (wide.where(F.col("country").isNotNull())
              .groupBy("country", "customer_id").agg(F.sum("amount").alias("total_spent")))
     order = [_by_sum("total_spent"), F.col("customer_id").asc()]
@@ -289,21 +294,20 @@ def approx_amount_quantiles(wide: DataFrame, accuracy: int = 10000) -> DataFrame
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, nulls, empty strings and distinct non-null values per column."""
-    aggs: list[Column] = [F.count(F.lit(1)).alias("rows")]
-    for i, field in enumerate(df.schema.fields):
+    """Rows, nulls, empty strings and distinct non-null values per column.
+
+    Each column is an aggregation of its own that reads no other column, since
+    several distinct counts in one would copy every row once per column.
+    """
+    def profile(field: StructField) -> DataFrame:
         c = F.col(field.name)
-        text = field.dataType.simpleString() == "string"
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"),
-                 (F.count_if(c == F.lit("")) if text else F.lit(0).cast("bigint")).alias(f"e{i}"),
-                 F.count_distinct(c).alias(f"d{i}")]
-    one = df.agg(*aggs)
-    entries = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"n{i}").alias("nulls"),
-                        F.col(f"e{i}").alias("empties"), F.col(f"d{i}").alias("distinct_values"))
-               for i, f in enumerate(df.schema.fields)]
-    return one.select(F.lit(table_name).alias("table_name"), "rows",
-                      F.inline(F.array(*entries))).select(
-        "table_name", "column_name", "rows", "nulls", "empties", "distinct_values")
+        empties = F.count_if(c == "") if field.dataType == StringType() else F.lit(0).cast("bigint")
+        return df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(c.isNull()).alias("nulls"), empties.alias("empties"),
+                      F.count_distinct(c).alias("distinct_values")).select(
+            F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"),
+            "rows", "nulls", "empties", "distinct_values")
+
+    return reduce(DataFrame.unionByName, map(profile, df.schema.fields))
 
 
 def order_id_conflicts(orders: DataFrame) -> DataFrame:
