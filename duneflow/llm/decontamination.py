@@ -80,7 +80,8 @@ def copies(text: str | None, items: Items) -> dict[int, tuple[float, int]]:
     for item, starts in places.items():
         words = items.words[item]
         margin = len(words) // 2 + SEED
-        until = -1
+        # A text that begins inside an item has its start before the text's.
+        until = -np.inf
         for start in sorted(set(starts)):
             if start <= until:
                 continue
@@ -117,8 +118,8 @@ def _prepare(block: dict[int, list[str]], counts: dict[str, int], total: int) ->
     seeds = defaultdict(list)
     for item, words in block.items():
         runs = [words[k : k + SEED] for k in range(max(1, len(words) - SEED + 1))]
-        # An item of common words alone, or a very short one, is sought by all its runs.
-        rare = [sum(bits[w] for w in run) >= RARITY for run in runs]
+        # An item of common words alone, or a very short one, is sought by all its runs. A run with a word that no text has finds nothing.
+        rare = [all(w in counts for w in run) and sum(bits[w] for w in run) >= RARITY for run in runs]
         for offset, run in enumerate(runs):
             if rare[offset] or not any(rare):
                 seeds[tuple(number[w] for w in run)].append((item, offset))

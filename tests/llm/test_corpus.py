@@ -96,6 +96,15 @@ def test_copies_of_items_are_found_and_others_left_alone(spark):
     assert next(r.end_word for r in got if r.doc_id == 0) == 70
 
 
+@pytest.mark.parametrize("cut", [1, 10])
+def test_items_cut_off_by_the_start_of_a_text_are_found(spark, cut):
+    rng = random.Random(13)
+    item, rest = sentences(rng, 30), sentences(rng, 40)
+    docs = spark.createDataFrame([(1, " ".join(item.split()[cut:]) + " " + rest), (2, rest)], DOCS)
+    got = decontamination.find_contamination(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.end_word) for r in got] == [(1, 7, 30 - cut)]
+
+
 def test_alignment_matches_the_plain_recurrence():
     import numpy as np
     rng = random.Random(4)
