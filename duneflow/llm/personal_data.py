@@ -31,7 +31,16 @@ def _mod_97(match: Column) -> Column:
     moved = F.concat(F.substr(plain, F.lit(5)), F.substring(plain, 1, 4))
     rest = F.aggregate(F.split(moved, ""), F.lit(0), lambda rest, c: F.when(
         c.rlike("[0-9]"), rest * 10 + F.ascii(c) - 48).otherwise(rest * 100 + F.ascii(c) - 55) % 97)
-    return F.length(plain).between(15, 34) & (rest == 1)
+    return rest == 1
+
+
+#: Countries by the length of their account numbers.
+_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+_ACCOUNT = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _COUNTRIES.items())
 
 
 @dataclass(frozen=True)
@@ -39,7 +48,9 @@ class Kind:
     """One kind of personal data.
 
     ``valid`` must hold of a match. The match then scores ``score``, and 0.4
-    more if one of the ``near`` words stands by it.
+    more if one of the ``near`` words stands by it. If ``taken`` is given, the
+    pattern looks ahead at the match, its first group, and takes up only so many
+    characters of it, so that the next match may start inside.
     """
 
     name: str
@@ -47,6 +58,10 @@ class Kind:
     valid: Callable[[Column], Column]
     score: float
     near: str
+    taken: int | None = None
+
+    def length_taken(self, match: Column) -> Column:
+        return F.length(match) if self.taken is None else F.lit(self.taken)
 
 
 _OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]?)"
@@ -61,8 +76,8 @@ KINDS = (
          lambda m: F.length(_digits(m)).between(14, 19) & F.call_function("luhn_check", _digits(m)), 0.6, "card|visa|credit|pay"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]",
          lambda m: F.length(_digits(m)).between(10, 15), 0.5, "phone|call|tel|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
-         _mod_97, 0.6, "iban|account|bank"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{_ACCOUNT})(?![A-Za-z0-9])))[A-Z0-9]{{4}}",
+         _mod_97, 0.6, "iban|account|bank", taken=4),
     Kind("secret", r"(?<![A-Za-z0-9])[0-9a-f]{32,128}+(?![A-Za-z0-9])",
          lambda m: m.rlike("[0-9]") & m.rlike("[a-f]"), 0.2, "token|key|secret|password|auth"),
 )
@@ -87,7 +102,8 @@ def _spans(kind: Kind) -> Column:
         run = F.floor(at / _RUN).cast("int")
         before = _sum(F.slice(runs, 1, run)) + _sum(F.slice(steps, run * _RUN + 1, at - run * _RUN))
         return F.struct((before + F.length(between[at])).alias("start"), match.alias("match"), F.lower(F.concat_ws(
-            " ", F.right(between[at], F.lit(CONTEXT)), F.left(between[at + 1], F.lit(CONTEXT)))).alias("context"))
+            " ", F.right(between[at], F.lit(CONTEXT)),
+            F.substr(between[at + 1], F.length(match) - kind.length_taken(match) + 1, F.lit(CONTEXT)))).alias("context"))
 
     def score(m: Column) -> Column:
         return F.struct(
@@ -101,7 +117,7 @@ def _spans(kind: Kind) -> Column:
 def _lengths(kind: Kind) -> Column:
     """The matches of a kind with the lengths up to the end of each, also added up by runs."""
     found, between = F.col(f"{kind.name}.found"), F.col(f"{kind.name}.between")
-    steps = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda m, b: (F.length(m) + F.length(b)).cast("long"))
+    steps = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda m, b: (kind.length_taken(m) + F.length(b)).cast("long"))
     return F.struct(found.alias("found"), between.alias("between"), steps.alias("steps"))
 
 
@@ -117,14 +133,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Returns ``doc_id`` and ``spans``, an array of ``SPAN`` by start and then in
     the order of ``KINDS``, for every row, with an empty array where nothing is
     found or the text is null. Starts and ends are counted in code points. Spans
-    of one kind never overlap, those of two kinds may. Other columns are ignored.
+    of one kind never overlap, save for account numbers that can be read from
+    two starts; those of two kinds may. Other columns are ignored.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("digits", F.col("text").rlike("[0-9]"))
     nothing = F.array().cast("array<string>")
     can_match = {"email": F.col("text").contains("@"), "phone": F.col("text").contains("+")}
     rows = rows.select("doc_id", "text", *[F.when(
-        can_match.get(k.name, F.col("digits")), F.regexp_extract_all("text", F.lit(k.pattern), F.lit(0))).otherwise(nothing).alias(k.name) for k in KINDS])
+        can_match.get(k.name, F.col("digits")), F.regexp_extract_all("text", F.lit(k.pattern), F.lit(0 if k.taken is None else 1))).otherwise(nothing).alias(k.name) for k in KINDS])
     rows = rows.select("doc_id", *[F.struct(F.col(k.name).alias("found"), F.when(
         F.size(k.name) > 0, F.split("text", k.pattern, -1)).otherwise(nothing).alias("between")).alias(k.name) for k in KINDS])
     rows = rows.select("doc_id", *[_lengths(k).alias(k.name) for k in KINDS])

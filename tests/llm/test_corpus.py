@@ -240,6 +240,18 @@ def test_checksums_and_context_decide(spark):
     assert got[0] == "iban:7:34" and "iban" not in got[1] and got[2] == "secret:8:48" and got[3] == ""
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Made-up account numbers with right check digits.
+    one, other = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"
+    texts = [f"{one} BIC COBADEFF", f"{one} Please pay", f"{one} 12 euros", f"{one} {other} Thanks", f"BE42 {other} X",
+             f"{one}X", f"{one[:-1]} Please", f"{one} A {'x' * 30} bank"]
+    got = [r.spans for r in personal_data.personal_data_digests(spark.createDataFrame(list(enumerate(texts)), DOCS)).orderBy("doc_id").collect()]
+    accounts = [[s for s in spans.split(",") if s.startswith("iban")] for spans in got]
+    assert accounts == [["iban:0:22"], ["iban:0:22"], ["iban:0:22"], ["iban:0:22", "iban:23:50"], ["iban:5:32"], [], [], ["iban:0:22"]]
+    likely = personal_data.personal_data_digests(spark.createDataFrame([(1, texts[-1])], DOCS)).first().likely
+    assert likely == 1
+
+
 def test_shards_are_stable_and_slots_gapless(spark, monkeypatch):
     monkeypatch.setattr(shards, "BLOCK_ROWS", 20)
     docs = spark.createDataFrame([(k if k % 50 else None, None if k % 7 == 0 else "é" * k, "old", k) for k in range(1500)], DOCS + ", shard string, block int")
