@@ -37,6 +37,11 @@ SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
 
 
+def plain(word: str) -> str:
+    """A word in lower case. The capital dotted I becomes a plain i, not an i and a second dot."""
+    return word.replace("\u0130", "i").lower()
+
+
 def features(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in BEGINNINGS if len(word) >= n)]
 
@@ -49,7 +54,7 @@ class Model:
 
 
 class WordWeights(dict):
-    """The weight of each word, worked out once while the word stays among those remembered."""
+    """The weight of each word in any case, worked out once while the word stays among those remembered."""
 
     def __init__(self, model: Model):
         super().__init__()
@@ -58,7 +63,7 @@ class WordWeights(dict):
     def __missing__(self, word: str) -> float:
         if len(self) >= 1 << 18:
             self.clear()
-        self[word] = weight = sum(self.model.weights.get(f, 0.0) for f in features(word))
+        self[word] = weight = sum(self.model.weights.get(f, 0.0) for f in features(plain(word)))
         return weight
 
 
@@ -71,10 +76,10 @@ def train(samples: list[tuple[str, int]]) -> Model:
     words, in_documents = {}, Counter()
     docs, held = [], []
     for row, (text, _) in enumerate(samples):
-        for sentence in SENTENCE.findall(text.lower()):
-            held.append(np.array([words.setdefault(w, len(words)) for w in WORD.findall(sentence)], np.int32))
+        for sentence in SENTENCE.findall(text):
+            held.append(np.array([words.setdefault(plain(w), len(words)) for w in WORD.findall(sentence)], np.int32))
             docs.append(row)
-        in_documents.update(set(WORD.findall(text.lower())))
+        in_documents.update({plain(w) for w in WORD.findall(text)})
     columns = np.concatenate([*held, np.empty(0, np.int32)])
     rows, docs = np.repeat(np.arange(len(held)), [len(h) for h in held]), np.array(docs, np.int64)
     common = Counter()
@@ -111,9 +116,8 @@ def train(samples: list[tuple[str, int]]) -> Model:
 def judge(text: str | None, weights: WordWeights) -> tuple[float, list[tuple[int, int, float]]]:
     """A text's score, and start, end and score of its offending sentences."""
     text, clean, offending, bias = text or "", 0.0, [], weights.model.bias
-    low = text.lower() if len(text.lower()) == len(text) else text
     usual = float(np.log1p(-_chance(np.float64(bias))))
-    for sentence in SENTENCE.finditer(low):
+    for sentence in SENTENCE.finditer(text):
         held = [weights[w] for w in WORD.findall(sentence[0])]
         if max(held, default=0.0) <= 0:
             continue

@@ -193,6 +193,14 @@ def test_toxic_sentences_are_located():
     assert all(toxicity.judge(t, weights)[0] < 0.3 for t in [*clean[:10], " ".join(clean), "", None])
 
 
+def test_toxic_words_count_in_capitals_beside_a_dotted_capital_i():
+    model = toxicity.Model({"grumblewort": 12.0, "izzard": 12.0}, -6.0)
+    for word in ("Grumblewort", "GRUMBLEWORT", "\u0130ZZARD"):
+        text = f"We met in \u0130stanbul. {word} again."
+        score, spans = toxicity.judge(text, toxicity.WordWeights(model))
+        assert score >= 0.7 and [text[a:b] for a, b, _ in spans] == [f" {word} again"]
+
+
 def test_languages_weigh_all_evidence(spark):
     rng = random.Random(10)
     speak = lambda letters, n: " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
