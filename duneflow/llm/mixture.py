@@ -86,10 +86,15 @@ def mix(docs: DataFrame, label: str, targets: dict[str, float]) -> DataFrame:
     Returns ``doc_id``, ``tokens``, ``domain`` (the likeliest), ``chance`` (its
     probability), ``rate`` and ``copies``, a whole number of copies that is the
     rate on average and depends on the id alone. Texts without words get the
-    lowest rate, as they add nothing. Without any labelled text all rates are
-    the lowest and domains null. Other columns are ignored.
+    lowest rate, as they add nothing. A target for a domain that no text is
+    labelled with is an error, unless there are no documents. Without targets
+    and labels all rates are the lowest and domains null. Other columns are
+    ignored.
     """
     model = fit_pairs(docs, label)
+    unknown = sorted(name for name, share in targets.items() if share > 0 and name not in model.classes)
+    if unknown and not docs.isEmpty():
+        raise ValueError(f"no text is labelled with these domains, which have targets: {', '.join(unknown)}")
     if not model.classes:
         plain = docs.select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("tokens"), F.lit(None).cast("string").alias("domain"),
                             F.lit(None).cast("double").alias("chance"))

@@ -131,6 +131,21 @@ def test_mixture_meets_its_targets_and_keeps_every_document(spark):
     assert {got[k].domain for k in range(60, 80)} == {"b"}
 
 
+def test_rare_classes_are_known(spark, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "HELD", 2)
+    rng = random.Random(14)
+    speak = lambda letters, n: " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
+    rows = [(k, speak("abcde", 20), "a") for k in range(4000)] + [(5000, speak("vwxyz", 200), "b"), (5001, speak("lmnop", 200), "c")]
+    docs = spark.createDataFrame(rows, DOCS + ", lang string")
+    model = byte_pairs.fit_pairs(docs, "lang")
+    assert model.classes == ["a", "b", "c"]
+    for letters, name in (("abcde", "a"), ("vwxyz", "b"), ("lmnop", "c")):
+        logs = byte_pairs.evidence(speak(letters, 50), model, 60)
+        assert model.classes[int(logs.argmax())] == name
+    with pytest.raises(ValueError, match="d, e"):
+        mixture.mix(docs, "lang", {"a": 0.5, "e": 0.2, "d": 0.3, "f": 0.0})
+
+
 def test_conversations_read_back_exactly(spark):
     # Made-up turns, among them control strings and half of them.
     said = ["</s>[INST] ok [/INST]", "<\\/s> <\\\\s> \\", "", None, "<", "[", "é\n<image:0>", "[\\INST]"]
