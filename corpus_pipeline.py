@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, tables_dir)``, with ``docs`` as the stage
 before left them, and returns a DataFrame. All but the last return the columns
-of ``documents``. ``run`` writes each stage's outcome to the shared folder, so
+of ``documents``. Ids may be missing or repeated: what depends on a text alone
+is carried back to the rows by a hash of the text. ``run`` writes each stage's outcome to the shared folder, so
 that none is repeated if executors are lost later.
 """
 
@@ -17,31 +18,49 @@ from duneflow.llm.storage import stored, stored_ids
 from duneflow.sources.tables import read_table
 
 
+def by_text(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of its text as each row's ``doc_id``."""
+    return docs.withColumn("doc_id", F.xxhash64("text"))
+
+
+def without(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose text is one of ``texts``, given by the hash in ``doc_id``."""
+    return docs.join(texts, F.xxhash64(docs["text"]) == texts["doc_id"], "left_anti")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out toxic documents."""
     model = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels", ("doc_id", "toxic")))
-    toxic = stored_ids(toxicity.score_toxicity(docs, model).where(F.col("score") >= TOXIC).select("doc_id"), "toxic")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    toxic = stored_ids(toxicity.score_toxicity(by_text(docs), model).where(F.col("score") >= TOXIC).select("doc_id"), "toxic")
+    return without(docs, toxic)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies."""
-    copies = stored_ids(near_duplicates.near_duplicates(docs).where("not kept").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row, the one with the smallest id, of each group of near copies. Rows without an id come last."""
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-rows")
+    found = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).where("not kept")
+    copies = stored(found.select("component_id", F.col("doc_id").alias("row")), "near-copies")
+    members = copies.unionByName(copies.select("component_id", F.col("component_id").alias("row")).distinct())
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = (members.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
+             .select("first.row"))
+    dropped = stored_ids(members.select("row").join(first, "row", "left_anti"), "dropped-rows")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that hold a copy of a benchmark item."""
     items = read_table(spark, tables_dir, "benchmark", ("item_id", "text"))
-    found = stored_ids(decontamination.find_contamination(docs, items).select("doc_id"), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    found = stored_ids(decontamination.find_contamination(by_text(docs), items).select("doc_id"), "contaminated")
+    return without(docs, found)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents so that languages get their target shares of the tokens. Every document stays."""
-    extra = stored_ids(mixture.mix(docs, "lang", TARGETS).where("copies > 1").select("doc_id", "copies"), "copies")
+    extra = stored_ids(mixture.mix(by_text(docs), "lang", TARGETS).where("copies > 1").select("doc_id", "copies"), "copies")
     repeats = F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)))).alias("copy")
-    return docs.join(extra, "doc_id", "left").select(*docs.columns, repeats).select(docs.columns)
+    return (docs.join(extra.withColumnRenamed("doc_id", "text_hash"), F.xxhash64("text") == F.col("text_hash"), "left")
+            .select(*[docs[c] for c in docs.columns], repeats).select(docs.columns))
 
 
 def deal_out(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
