@@ -1,20 +1,23 @@
 """Fingerprints that stay alike while a text is edited.
 
-A text is seen as its overlapping runs of four characters. A walk reads it from
-the start: at each step it gives out the run where it stands, and a random bit,
-the same for all texts that show this run at this step, says whether it moves
-on. Two texts' walks fall into step again soon after an edit, so that few edits
-change few of the steps: edit distance has become Hamming distance, which
-sampling keeps. A fingerprint holds 64 sampled steps, a byte each.
-
-Walks start anew about every 512 characters, so that those of all texts advance
-together: each at the run with the smallest hash of the next 128, which is the
-same one if the text before has become a little longer or shorter. Sampled steps are chosen by jumps: as a text grows, a sample
-stays where it is or moves into what is new.
+A text is seen as a row of pieces of about eight characters, cut where its
+characters say so, so that an edit changes only the pieces around it. A walk
+reads them from start to end: at each step it gives out the piece where it
+stands, and a random bit, the same for all texts that show this piece at this
+step, says whether it moves on. Two texts' walks fall into step again soon after
+an edit, so that few edits change few of the steps: edit distance has become
+Hamming distance, which sampling keeps. A fingerprint holds 64 sampled steps, a
+byte each. They are chosen by jumps: as a text grows, a sample stays where it is
+or moves into what is new.
+
+After every 64 steps a walk goes on to the next piece of a kind that only this
+moment and the pieces' hashes decide. Walks that are apart by a whole paragraph
+mostly meet there within a few such moves, wherever in the text they are.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,22 +27,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 SAMPLES = 64
-STRETCH = 512
-STEPS = 2 * STRETCH
-SEARCHED = 128
 RUN = 4
+#: Mean and greatest length of a piece.
+PIECE, LONGEST = 8, 64
+#: Steps after which a walk goes on to the next mark. One piece in 2**MARK_BITS is a mark of a kind.
+STRETCH, MARK_BITS, KINDS = 64, 5, 12
 #: Sampled steps that form one band, and the likeness from which texts count as edits of each other.
 BAND = 4
 ALIKE = 0.3
 
 _random = np.random.default_rng(77)
-_COIN = _random.integers(0, 2**63, STEPS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE = _random.integers(0, 2**63, RUN, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LATER = _random.integers(0, 2, SAMPLES)
 
 
 def _jumps() -> np.ndarray:
-    """For each sample, the text lengths less one at which its character changes."""
+    """For each sample, the numbers of pieces less one at which its piece changes."""
     at, rows = np.zeros(SAMPLES), [np.zeros(SAMPLES)]
     while at.min() < 2**40:
         at = np.minimum(np.floor((at + 1) / _random.uniform(1e-12, 1, SAMPLES)), 2.0**52)
@@ -51,50 +54,64 @@ _JUMPS = _jumps()
 
 
 def _gram_hashes(codes: np.ndarray) -> np.ndarray:
-    """A hash of the run that starts at each character; ``codes`` ends with three zeros."""
+    """A hash of the run of four that starts at each character; ``codes`` ends with three zeros."""
     n = len(codes) - RUN + 1
     mixed = sum((codes[k : n + k] + np.uint64(1)) * _PLACE[k] for k in range(RUN))
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def _pieces(text: str) -> np.ndarray:
+    """A hash of each piece of a text that is not empty."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    hashes = _gram_hashes(np.concatenate([codes, np.zeros(RUN - 1, np.uint64)]))
+    cuts = np.flatnonzero(hashes[1:] % np.uint64(PIECE) == 0) + 1
+    starts = np.concatenate([[0], cuts])
+    # Long stretches without a cut, such as one character over and over, are cut evenly.
+    parts = -(-np.diff(starts, append=len(hashes)) // LONGEST)
+    starts = np.repeat(starts - LONGEST * (parts.cumsum() - parts), parts) + LONGEST * np.arange(parts.sum())
+    mixed = np.add.reduceat(hashes, starts) * np.uint64(0x9E3779B97F4A7C15)
+    return mixed ^ (mixed >> np.uint64(31))
+
+
 def fingerprints(texts: list[str | None]) -> list[str]:
     """Fingerprints of whole texts as hexadecimal text; null counts as empty."""
-    coded = [np.frombuffer((t or "").encode("utf-32-le", "surrogatepass"), np.uint32) for t in texts]
-    lengths = np.array([len(c) for c in coded])
-    result = np.zeros((len(texts), SAMPLES), np.uint8)
-    rows = np.flatnonzero(lengths)
-    if not len(rows):
-        return [r.tobytes().hex() for r in result]
-    gap = np.zeros(RUN, np.uint32)
-    hashes = _gram_hashes(np.concatenate([x for r in rows for x in (coded[r], gap)]).astype(np.uint64))
-    firsts = np.concatenate([[0], (lengths[rows] + RUN).cumsum()[:-1]])
-
-    chosen = np.stack([jumps[np.searchsorted(jumps, lengths[rows] - 1, side="right") - 1] for jumps in _JUMPS], axis=1)
-    step = 2 * (chosen % STRETCH) + _LATER
-    starts = (firsts[:, None] + chosen // STRETCH * STRETCH).ravel()
-    walks, walk_of = np.unique(starts, return_inverse=True)
-    last = (firsts + lengths[rows])[np.searchsorted(firsts, walks, side="right") - 1]
-
-    order = np.argsort(step.ravel(), kind="stable")
-    until = np.searchsorted(step.ravel()[order], np.arange(STEPS + 1))
-    near = np.minimum(walks[:, None] + np.arange(SEARCHED), last[:, None] - 1)
-    at = near[np.arange(len(near)), hashes[near].argmin(axis=1)]
-    taken = np.zeros(order.size, np.uint8)
-    for t in range(STEPS):
-        here = hashes[at]
-        now = order[until[t] : until[t + 1]]
-        taken[now] = here[walk_of[now]] >> np.uint64(7)
-        at += ((here * _COIN[t]) >> np.uint64(63)).astype(np.int64)
-        np.minimum(at, last, out=at)
-    result[rows] = taken.reshape(len(rows), SAMPLES)
-    return [r.tobytes().hex() for r in result]
+    return [_fingerprint(text).hex() if text else bytes(SAMPLES).hex() for text in texts]
+
+
+def _fingerprint(text: str) -> bytes:
+    pieces = _pieces(text)
+    chosen = _JUMPS[np.arange(SAMPLES), (_JUMPS < len(pieces)).sum(axis=1) - 1]
+    steps = chosen // STRETCH * STRETCH + 2 * (chosen % (STRETCH // 2)) + _LATER
+    order = np.argsort(steps, kind="stable")
+    # The bits of a piece's hash are its coins, one for each step of a stretch. The last piece is never left.
+    coins, marks = pieces.tolist(), {}
+    end = len(coins) - 1
+    coins[end] = 0
+    at, step, places = 0, 0, []
+    for until in steps[order].tolist():
+        while step < until:
+            stop = min(until, step - step % STRETCH + STRETCH)
+            if at < end:
+                for bit in range(step % STRETCH, (stop - 1) % STRETCH + 1):
+                    at += coins[at] >> bit & 1
+                if stop % STRETCH == 0:
+                    kind = stop // STRETCH % KINDS
+                    if kind not in marks:
+                        marks[kind] = np.flatnonzero(pieces >> np.uint64(MARK_BITS * kind) & np.uint64(2**MARK_BITS - 1) == 0).tolist()
+                    place = bisect_right(marks[kind], at)
+                    at = marks[kind][place] if place < len(marks[kind]) else end
+            step = stop
+        places.append(at)
+    taken = np.empty(SAMPLES, np.uint8)
+    taken[order] = (pieces[places] * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(56)
+    return taken.tobytes()
 
 
 @F.pandas_udf(StringType())
 def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for texts in batches:
-        yield pd.Series([f for start in range(0, len(texts), 256) for f in fingerprints(texts.iloc[start : start + 256].tolist())], dtype=object)
+        yield pd.Series(fingerprints(texts.tolist()), dtype=object)
 
 
 def likeness(one: Column, other: Column) -> Column:
