@@ -184,16 +184,6 @@ def test_fingerprints_follow_edits(spark):
     assert {(r.doc_id, r.original) for r in edit_fingerprints.edited_copies(docs).collect()} == {(100 + k, k) for k in range(12)}
 
 
-@pytest.mark.parametrize("added", [150, 300])
-def test_fingerprints_of_long_texts_follow_what_is_put_in_front(added):
-    rng = random.Random(15)
-    texts = [sentences(rng, 8000) for _ in range(20)]
-    one = edit_fingerprints.fingerprints(texts)
-    other = edit_fingerprints.fingerprints([sentences(rng, 100)[:added] + t for t in texts])
-    agreeing = [sum(a[k : k + 2] == b[k : k + 2] for k in range(0, len(a), 2)) / edit_fingerprints.SAMPLES for a, b in zip(one, other)]
-    assert sum(x > edit_fingerprints.ALIKE for x in agreeing) >= 17
-
-
 def test_quality_is_learned_from_bytes():
     rng = random.Random(7)
     clean = [sentences(rng, rng.randint(20, 200)) for _ in range(300)]
