@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duneflow.llm import (byte_pairs, decontamination, languages, mixture, near_duplicates, personal_data,
-                          quality, shards, toxicity)
+                          quality, resampling, shards, toxicity, web_archives)
 from duneflow.sources.tables import read_table
 
 SHARDS = 40
@@ -73,3 +73,14 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every web page, with a text model trained on the documents."""
     docs = read_table(spark, tables_dir, "documents", ("text", "lang"))
     return languages.identify_languages(read_table(spark, tables_dir, "pages", ("page_id", "url", "html")), byte_pairs.fit_pairs(docs, "lang"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page as its archive has it: whether it holds the payload or refers to a page with the same."""
+    pages = read_table(spark, tables_dir, "pages", ("page_id", "url", "html"))
+    return web_archives.archive_pages(pages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def resample_to_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with how like the benchmark it is, and its rank if it is drawn for that."""
+    return resampling.resample(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark", ("text",)))
