@@ -40,6 +40,8 @@ ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 LEAST_SHARED = 100
 #: Size from which a package is closed, and bytes of records that one row of the list of ranges covers (one record at least).
 PACKAGE_BYTES, RANGE_BYTES = 128 << 20, 4 << 20
+#: Ranges that one task reads, on average.
+TASK_RANGES = 4
 #: Records that are handed on at once.
 READ_RECORDS = 256
 #: Payloads that make up this share of all pages or more are looked up without a shuffle. There are at most as many.
@@ -274,8 +276,9 @@ def read_packages(packages: DataFrame) -> DataFrame:
                     for some in batched(read_records(stream), READ_RECORDS):
                         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*some), schema)], schema=schema)
 
-    ranges = packages.select("package").mapInArrow(locate, "package string, start long, size long")
-    return stored(ranges, "record-ranges").repartition("package", "start").mapInArrow(read, RECORDS)
+    ranges = stored(packages.select("package").mapInArrow(locate, "package string, start long, size long"), "record-ranges")
+    # The number of tasks is named, as Spark would judge by the size of the list.
+    return ranges.repartition(1 + ranges.count() // TASK_RANGES, "package", "start").mapInArrow(read, RECORDS)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
