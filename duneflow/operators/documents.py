@@ -195,6 +195,15 @@ def text(path: str) -> Column:
     return field_string(F.col("doc"), _path(path))
 
 
+def elements(docs: DataFrame, path: str, *keep: Column | str) -> DataFrame:
+    """One row for each element of the array at ``path``, with its ``position``.
+
+    The element takes the place of ``doc``, so that conditions and fields then
+    speak of one and the same element; ``keep`` carries columns of the document.
+    """
+    return docs.select(*keep, F.posexplode(F.try_variant_get("doc", _path(path), "array<variant>")).alias("position", "doc"))
+
+
 METRICS = ("count", "sum", "min", "max", "avg")
 
 

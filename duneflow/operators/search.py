@@ -114,10 +114,14 @@ def score_hits(toks: DataFrame, requests: DataFrame, stats: DataFrame | None = N
                            F.explode("tokens").alias("term"))
     posts = (exploded.join(wanted, ["index_name", "term"], "left_semi")
              .groupBy("index_name", "doc_id", "term", "dl").agg(F.count(F.lit(1)).alias("tf")))
+    return score_postings(qterms, posts, stats if stats is not None else index_stats(toks))
+
+
+def score_postings(qterms: DataFrame, posts: DataFrame, stats: DataFrame) -> DataFrame:
+    """(request_id, doc_id, score) from the postings of the query terms."""
     df_t = posts.groupBy("index_name", "term").agg(F.count(F.lit(1)).alias("df"))
-    st = stats if stats is not None else index_stats(toks)
     m = (qterms.join(posts, ["index_name", "term"]).join(df_t, ["index_name", "term"])
-         .join(st, "index_name"))
+         .join(stats, "index_name"))
     n, df, tf = F.col("n_docs"), F.col("df"), F.col("tf")
     idf = F.log(F.lit(1.0) + (n - df + 0.5) / (df + 0.5))
     norm = tf + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("dl") / F.col("avgdl"))
@@ -125,6 +129,28 @@ def score_hits(toks: DataFrame, requests: DataFrame, stats: DataFrame | None = N
     return m.groupBy("request_id", "doc_id").agg(F.sum(part).alias("score"))
 
 
+def similar_terms(terms: DataFrame, words: DataFrame) -> DataFrame:
+    """The ``terms`` (index_name, term) that equal a word of ``words``
+    (index_name, word) or do so once one letter is added, left out or replaced.
+
+    One change leaves one half of a term as it is. Terms are thus looked up by
+    their length and either half, which a word can work out for each length
+    that is near enough, and only terms that share a half are compared.
+    """
+    def half(side: str, letters: Column, run: Column) -> Column:
+        return F.struct(F.lit(side).alias("side"), letters.alias("letters"), run.alias("run"))
+
+    def halves(text: Column, letters: Column) -> list[Column]:
+        start = F.floor(letters / 2).cast("int")
+        return [half("start", letters, F.left(text, start)), half("end", letters, F.right(text, letters - start))]
+
+    t, w = F.col("term"), F.col("word")
+    keyed = terms.select("index_name", "term", F.inline(F.array(*halves(t, F.length(t)))))
+    asked = words.select("index_name", "word", F.inline(F.array(*[h for n in (-1, 0, 1) for h in halves(w, F.length(w) + n)])))
+    return (keyed.join(asked, ["index_name", "side", "letters", "run"]).where(F.levenshtein("word", "term", 1) >= 0)
+            .select("index_name", "word", "term").distinct())
+
+
 def rank_hits(hits: DataFrame, requests: DataFrame) -> DataFrame:
     """Top ``size`` hits per request (null size: 10) with the true hit count:
     (request_id, rank, doc_id, score, total_hits).

@@ -10,6 +10,7 @@ from duneflow.operators import documents as docs_op
 from duneflow.operators import search
 from duneflow.session import new_run_folder
 from duneflow.sources import document_store as store
+from duneflow.sources import search_index
 from duneflow.sources.tables import doc_puts, search_requests, shop_customers
 
 MATCH_ALL_SIZE = 10
@@ -107,6 +108,14 @@ def filtered_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.filtered_search(current(spark, tables_dir), search_requests(spark, tables_dir))
 
 
+def fuzzy_search(puts: DataFrame, words: DataFrame) -> DataFrame:
+    """Index the current documents of ``puts`` and find those that hold all
+    ``words`` of a request, misspelt by one letter or not."""
+    spark, index = puts.sparkSession, f"{new_run_folder(puts.sparkSession, 'fuzzy-search')}/index"
+    search_index.add_texts(search.document_text(docs_op.current_documents(puts)).withColumn("version", F.lit(1).cast("bigint")), index)
+    return search_index.search_misspelt(spark, index, words)
+
+
 def phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents holding a saved query's words as a consecutive phrase."""
     return search.phrase_matches(current(spark, tables_dir), search_requests(spark, tables_dir))

@@ -36,7 +36,7 @@ class IngestResult:
 def typed_lines(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Accepted lines of one table typed by ``spec``, keeping path and line."""
     lines = rz.ingestible(raw).where(F.col("table_name") == spec.table_name)
-    accepted = accepted_objects(lines, ("path", "line_no"))
+    accepted = accepted_objects(lines, ("path", "line_no", "line"))
     return apply_mapping(accepted, spec, keep=("path", "line_no"))
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from duneflow.operators import buyers
 from duneflow.operators import documents as docs_op
 from duneflow.operators import messages as msg
-from duneflow.operators import search
 from duneflow.session import new_run_folder
+from duneflow.sources import search_index
 from duneflow.sources.tables import (doc_puts, queue_messages, search_requests, shop_customers,
                                      shop_orders)
+from duneflow.streaming import queue
 
 
 def parse_json_or_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,14 +70,20 @@ def customer_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.coalesce("open_tickets", zero).alias("open_tickets"))
 
 
+def sku_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and in what quantity messages name each article."""
+    return msg.sku_demand(queue_messages(spark, tables_dir))
+
+
 def customer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits of each customer, by the pauses between their events."""
     return buyers.customer_sessions(queue_messages(spark, tables_dir))
 
 
 def search_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every saved search request run against the queue's messages as one
-    index of documents (the words of their string values), ranked by BM25."""
-    toks = search.tokenized(search.message_text(queue_messages(spark, tables_dir)))
+    """Index the queue's messages as they stream in (the words of their string
+    values), then run every saved search request on that index."""
+    run = new_run_folder(spark, "search-messages")
+    queue.index_words(queue.read_queue(spark, tables_dir, "queue_messages.parquet"), f"{run}/index", f"{run}/checkpoint")
     requests = search_requests(spark, tables_dir).withColumn("index_name", F.lit("messages"))
-    return search.rank_hits(search.score_hits(toks, requests), requests)
+    return search_index.search_stored(spark, f"{run}/index", requests)

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duneflow.operators import buyers, sales
+from duneflow.session import new_run_folder
+from duneflow.sources import daily_summaries
 from duneflow.sources.tables import shop_customers, shop_orders
 
 
@@ -101,6 +103,13 @@ def approx_amount_quantiles_by_country(spark: SparkSession, tables_dir: str) ->
     return sales.approx_amount_quantiles(wide_table(spark, tables_dir))
 
 
+def rolling_sales_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers and typical order values of the 28 days up to each day, from daily summaries that are stored first."""
+    folder = f"{new_run_folder(spark, 'daily-summaries')}/days"
+    daily_summaries.add_orders(shop_orders(spark, tables_dir), folder)
+    return daily_summaries.rolling(spark, folder, 28)
+
+
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data-quality profile of the customer and order tables."""
     return sales.column_profile(shop_customers(spark, tables_dir), "shop_customers").unionByName(
