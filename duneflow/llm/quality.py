@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duneflow.llm.sampling import labelled_sample
+from duneflow.llm.sampling import fitted
 from duneflow.llm.storage import small_batches
 
 FILTERS, WIDTH, CHUNK = 12, 4, 256
-#: Most documents, and most characters of each, that the network is fitted to.
-TRAINING_ROWS, TRAINING_CHARS = 3000, 6000
+#: Most documents, and most characters of all of them, that the network is fitted to.
+TRAINING_ROWS, TRAINING_CHARS = 3000, 8_000_000
 EPOCHS, BATCH, RATE = 12, 64, 0.02
 #: Bytes of a text that are looked up at once.
 SLICE = CHUNK * 256
@@ -115,7 +115,7 @@ def train(samples: list[tuple[str, int]]) -> Network:
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> Network:
     """Train on a bounded sample of ``docs`` (``doc_id``, ``text``) with a ``quality`` in ``labels``."""
-    return train(labelled_sample(docs, labels, "quality", TRAINING_ROWS, TRAINING_CHARS))
+    return fitted(train, docs, labels, "quality", TRAINING_ROWS, TRAINING_CHARS)
 
 
 def score_quality(docs: DataFrame, network: Network) -> DataFrame:

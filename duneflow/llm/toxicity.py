@@ -10,6 +10,7 @@ that make a document toxic can be pointed out.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -18,16 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duneflow.llm.sampling import labelled_sample
+from duneflow.llm.sampling import fitted
 from duneflow.llm.storage import small_batches
 
-#: Most documents, and most characters of each, that the weights are fitted to.
-TRAINING_ROWS, TRAINING_CHARS = 6000, 10_000
+#: Most documents, and most characters of all of them, that the weights are fitted to.
+TRAINING_ROWS, TRAINING_CHARS = 6000, 12_000_000
 #: Lengths of the beginnings that count besides the whole word.
 BEGINNINGS = (5, 7)
 #: A feature is given a weight if it is in so many of these documents at least.
 LEAST_DOCUMENTS = 5
 ROUNDS, RATE, SHRINK = 150, 0.2, 1e-4
+#: Words whose weights are looked up at once in training.
+SLICE = 1 << 19
 #: Weights below this are left out: single words that say next to nothing.
 LEAST_WEIGHT = 0.25
 #: Score from which a sentence is pointed out.
@@ -61,7 +64,7 @@ class WordWeights(dict):
         self.model = model
 
     def __missing__(self, word: str) -> float:
-        if len(self) >= 1 << 18:
+        if len(self) >= 1 << 16:
             self.clear()
         self[word] = weight = sum(self.model.weights.get(f, 0.0) for f in features(plain(word)))
         return weight
@@ -74,14 +77,17 @@ def _chance(z: np.ndarray) -> np.ndarray:
 def train(samples: list[tuple[str, int]]) -> Model:
     """Fit word weights to texts and their labels, 0 or 1. Without toxic samples every word weighs nothing."""
     words, in_documents = {}, Counter()
-    docs, held = [], []
+    docs, sizes, columns = array("i"), array("i"), array("i")
     for row, (text, _) in enumerate(samples):
         for sentence in SENTENCE.findall(text):
-            held.append(np.array([words.setdefault(plain(w), len(words)) for w in WORD.findall(sentence)], np.int32))
+            held = [words.setdefault(plain(w), len(words)) for w in WORD.findall(sentence)]
             docs.append(row)
+            sizes.append(len(held))
+            columns.extend(held)
         in_documents.update({plain(w) for w in WORD.findall(text)})
-    columns = np.concatenate([*held, np.empty(0, np.int32)])
-    rows, docs = np.repeat(np.arange(len(held)), [len(h) for h in held]), np.array(docs, np.int64)
+    docs, sizes, columns = (np.array(x, np.int32) for x in (docs, sizes, columns))
+    rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    slices = [slice(k, k + SLICE) for k in range(0, len(columns), SLICE)]
     common = Counter()
     for word, n in in_documents.items():
         common.update(dict.fromkeys(features(word), n))
@@ -97,11 +103,11 @@ def train(samples: list[tuple[str, int]]) -> Model:
     first, second = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     for k in range(1, ROUNDS + 1):
         of_words = np.append(weights, 0.0)[of_word].sum(axis=1)
-        z = np.bincount(rows, of_words[columns], len(docs)) + bias
+        z = sum(np.bincount(rows[s], of_words[columns[s]], len(docs)) for s in slices) + bias
         chance = _chance(z)
         clean = np.exp(np.bincount(docs, np.log1p(-np.minimum(chance, 1 - 1e-9)), len(labels)))
         pull = np.where(labels, -clean / np.maximum(1 - clean, 1e-6), 1.0)[docs] * chance
-        of_words = np.bincount(columns, pull[rows], len(words))
+        of_words = sum(np.bincount(columns[s], pull[rows[s]], len(words)) for s in slices)
         slope = np.bincount(of_word.ravel(), np.repeat(of_words, of_word.shape[1]), len(names) + 1)
         slope[-1] = pull.sum()
         slope /= len(labels)
@@ -130,7 +136,7 @@ def judge(text: str | None, weights: WordWeights) -> tuple[float, list[tuple[int
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
     """Train on a bounded sample of ``docs`` (``doc_id``, ``text``) with a ``toxic`` in ``labels``."""
-    return train(labelled_sample(docs, labels, "toxic", TRAINING_ROWS, TRAINING_CHARS))
+    return fitted(train, docs, labels, "toxic", TRAINING_ROWS, TRAINING_CHARS)
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
