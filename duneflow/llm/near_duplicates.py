@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duneflow.llm.picking import Ids
 from duneflow.llm.shingles import WordHashes, shingle_set
-from duneflow.llm.storage import small_batches, stored, stored_ids
+from duneflow.llm.storage import small_batches, stored
 from duneflow.operators.graph import components
 
 BANDS, ROWS = 48, 5
@@ -153,21 +154,16 @@ def _forests(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _candidates(frame: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
-    """Rows of one band key that are still apart and similar by their sketches, as row numbers.
+    """Visitors of a group, each with the residents that it is apart from but similar to by their sketches, as row numbers.
 
-    The largest component is never walked through, only what lies outside it. A
-    pair that meets under several band keys is taken up under the first.
+    Of two texts outside the main component each visits the other's group; the
+    one with the smaller id counts. A pair that meets under several band keys is
+    taken up under the first.
     """
-    sketches, bands = _sketches(frame), np.stack(frame["bands"].to_numpy())
-    component, half = frame["component"].to_numpy(), frame["half"].to_numpy()
-    names, sizes = np.unique(component, return_counts=True)
-    main = component == names[sizes.argmax()]
-    across = frame["part"].iat[0] != frame["other"].iat[0]
-    for at in np.flatnonzero(~main):
-        apart = (component != component[at]) & (main | (np.arange(len(frame)) > at))
-        if across:
-            apart &= half != half[at]
-        near = np.flatnonzero(apart)
+    sketches, bands, ids = _sketches(frame), np.stack(frame["bands"].to_numpy()), frame["id"].to_numpy()
+    component, main, visits = frame["component"].to_numpy(), frame["main"].to_numpy(), frame["visits"].to_numpy()
+    for at in np.flatnonzero(visits):
+        near = np.flatnonzero(~visits & (component != component[at]) & (main | (ids > ids[at])))
         near = near[similarity(sketches[at], sketches[near]) >= WORTH_CHECKING]
         met = bands[at][(bands[near] == bands[at]).argmax(axis=1)] == frame["band"].iat[0]
         if met.any():
@@ -176,7 +172,7 @@ def _candidates(frame: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
 
 def _doubtful(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows that have any candidate, without naming the pairs."""
-    keys = ["band", "part", "other"]
+    keys = ["band", "part", "visitors"]
     for frame in _groups(frames, keys):
         marked = np.zeros(len(frame), bool)
         for start, end in _runs(frame, keys):
@@ -188,7 +184,7 @@ def _doubtful(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _links_apart(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Confirm candidates on the full sets, all of one row's at once."""
-    keys = ["band", "part", "other"]
+    keys = ["band", "part", "visitors"]
     for frame in _groups(frames, keys):
         ones, others = [], []
         for start, end in _runs(frame, keys):
@@ -234,8 +230,8 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The full shingle sets of the documents whose ``id`` is in ``ids``."""
-    wanted = stored_ids(ids.select(F.col("id").alias("doc_id")), "wanted-ids")
-    return stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles binary"), "shingle-sets")
+    wanted = Ids(ids.select(F.col("id").alias("doc_id")), "wanted-ids")
+    return stored(wanted.pick(docs, F.col("doc_id")).mapInArrow(_sets, "id long, shingles binary"), "shingle-sets")
 
 
 def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -246,21 +242,34 @@ def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").mapInArrow(_confirm, "a long, b long")
 
 
-def _links_between(docs: DataFrame, distinct: DataFrame, members: DataFrame, joined: DataFrame) -> DataFrame:
-    """Links between texts that share a band key and are still in different components."""
-    parts = F.ceil(F.col("size") / GROUP)
+def facing(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Texts under a band key that are still in different components, dealt out to groups that compare them.
+
+    Texts outside a key's largest component visit all others of that key. Each
+    text is a resident of one part of its key and is sent there once for each
+    block of visitors; as these are few as a rule, mostly once.
+    """
     placed = (members.where("size > 2").join(joined.withColumnRenamed("node", "id"), "id", "left")
               .withColumn("component", F.coalesce("component", "id")))
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    facing = (placed.join(split, "band", "left_semi").withColumn("half", _part(parts))
-              .withColumn("facing", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-              .select("band", F.least("half", "facing").alias("part"), F.greatest("half", "facing").alias("other"),
-                      "half", "component", "id", "sketch")
-              .join(distinct.select("id", "bands"), "id"))
-    keys = ["band", "part", "other"]
-    columns = "id long, band long, part long, other long, half long, component long, sketch binary, bands array<long>"
-    doubtful = stored(facing.select(*[c.split()[0] for c in columns.split(", ")]).repartition(*keys)
-                      .sortWithinPartitions(*keys).mapInPandas(_doubtful, columns), "doubtful")
+    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+    split = (sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("all")).where("all > largest.n")
+             .select("band", F.col("largest.component").alias("largest"), F.ceil(F.col("all") / GROUP).alias("parts"),
+                     F.ceil((F.col("all") - F.col("largest.n")) / GROUP).alias("blocks")))
+    known = placed.join(split, "band").withColumn("main", F.col("component") == F.col("largest"))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+    columns = ["band", "part", "visitors", "visits", "main", "component", "id", "sketch"]
+    residents = known.withColumn("part", _part(F.col("parts"))).withColumn("visitors", every(F.col("blocks"))).withColumn("visits", F.lit(False))
+    visitors = (known.where("not main").withColumn("visitors", _part(F.col("blocks"))).withColumn("part", every(F.col("parts")))
+                .withColumn("visits", F.lit(True)))
+    return residents.select(*columns).unionByName(visitors.select(*columns))
+
+
+def _links_between(docs: DataFrame, distinct: DataFrame, members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Links between texts that share a band key and are still in different components."""
+    keys = ["band", "part", "visitors"]
+    columns = ("id long, band long, part long, visitors long, visits boolean, main boolean, component long, sketch binary, bands array<long>")
+    dealt = facing(members, joined).join(distinct.select("id", "bands"), "id").select(*[c.split()[0] for c in columns.split(", ")])
+    doubtful = stored(dealt.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(_doubtful, columns), "doubtful")
     return (doubtful.join(shingle_sets(docs, doubtful), "id").repartition(*keys).sortWithinPartitions(*keys)
             .mapInPandas(_links_apart, "a long, b long"))
 

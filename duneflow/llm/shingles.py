@@ -7,7 +7,7 @@ import xxhash
 
 WIDTH = 5
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_KEPT = 1 << 18
+_KEPT = 1 << 16
 
 
 class WordHashes(dict):

@@ -6,15 +6,12 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duneflow.session import new_run_folder
 
 #: Rows handed to Python at once. Texts run from nothing to megabytes, so that
 #: this, not the default of 10,000, keeps a batch of long texts within memory.
 BATCH_ROWS = 512
-#: Most ids that are sent to all tasks, about 50 MB in their memory.
-SENT_IDS = 1_000_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -32,13 +29,3 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = BATCH_ROWS) ->
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
-
-
-def stored_ids(ids: DataFrame, name: str) -> DataFrame:
-    """Distinct document ids, written once, for picking documents by them.
-
-    Up to ``SENT_IDS`` they are sent to the tasks that read the texts, which
-    then stay where they are. More are joined like any other table.
-    """
-    written = stored(ids.distinct(), name)
-    return F.broadcast(written) if written.count() <= SENT_IDS else written
