@@ -16,6 +16,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +37,20 @@ WORD = re.compile(r"\w+")
 
 @dataclass
 class Items:
-    """A block of items as lists of word numbers, with their rare seeds."""
+    """A block of items as lists of word numbers, with their rare seeds.
+
+    Items without any are in ``plain``, by all their words.
+    """
 
     number: dict[str, int]
     words: dict[int, np.ndarray]
     seeds: dict[tuple[int, ...], list[tuple[int, int]]]
+    plain: dict[tuple[int, ...], list[int]]
+
+    @cached_property
+    def lengths(self) -> set[int]:
+        """How many words seeds have: fewer than ``SEED`` in items that have no more."""
+        return {len(seed) for seed in self.seeds}
 
 
 def tokens(text: str | None) -> list[str]:
@@ -70,11 +80,12 @@ def copies(text: str | None, items: Items) -> dict[int, tuple[float, int]]:
     """For each item found in a text its best score, from 0 to 1, and the word after its copy."""
     numbers = [items.number.get(w, -1) for w in tokens(text)]
     places = defaultdict(list)
-    for at, seed in enumerate(zip(*(numbers[k:] for k in range(SEED)))):
-        for item, offset in items.seeds.get(seed, ()):
-            places[item].append(at - offset)
-    if len(numbers) < SEED and tuple(numbers) in items.seeds:
-        for item, _ in items.seeds[tuple(numbers)]:
+    for length in items.lengths:
+        for at, seed in enumerate(zip(*(numbers[k:] for k in range(length)))):
+            for item, offset in items.seeds.get(seed, ()):
+                places[item].append(at - offset)
+    if len(numbers) < SEED:
+        for item in items.plain.get(tuple(numbers), ()):
             places[item].append(0)
     found, coded = {}, np.array(numbers, np.int64)
     for item, starts in places.items():
@@ -115,15 +126,17 @@ def _count_words(docs: DataFrame, wanted: frozenset[str]) -> tuple[dict[str, int
 def _prepare(block: dict[int, list[str]], counts: dict[str, int], total: int) -> Items:
     number = {w: k for k, w in enumerate(sorted({w for words in block.values() for w in words}))}
     bits = {w: np.log2((total + 1) / (counts.get(w, 0) + 1)) for w in number}
-    seeds = defaultdict(list)
+    seeds, plain = defaultdict(list), defaultdict(list)
     for item, words in block.items():
         runs = [words[k : k + SEED] for k in range(max(1, len(words) - SEED + 1))]
-        # An item of common words alone, or a very short one, is sought by all its runs. A run with a word that no text has finds nothing.
+        # An item of common words alone is sought by all its runs. A run with a word that no text has finds nothing.
         rare = [all(w in counts for w in run) and sum(bits[w] for w in run) >= RARITY for run in runs]
         for offset, run in enumerate(runs):
-            if rare[offset] or not any(rare):
+            if rare[offset] or (len(words) >= SEED and not any(rare)):
                 seeds[tuple(number[w] for w in run)].append((item, offset))
-    return Items(number, {i: np.array([number[w] for w in words]) for i, words in block.items()}, dict(seeds))
+        if not any(rare):
+            plain[tuple(number[w] for w in words)].append(item)
+    return Items(number, {i: np.array([number[w] for w in words]) for i, words in block.items()}, dict(seeds), dict(plain))
 
 
 def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -133,7 +146,9 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``item_id``, ``score`` (from ``LEAST_SCORE`` to 1, a full copy) and
     ``end_word``, the number of words up to the copy's end. Case, punctuation
     and white space make no difference. Items and texts without words are never
-    found. Repeated items and documents repeat no rows. Other columns are ignored.
+    found. An item of one or two words that are no rarer than a seed is found
+    only where it is the whole text, as it says nothing within a longer one.
+    Repeated items and documents repeat no rows. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
     asked = items.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").distinct()
@@ -155,6 +170,7 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
                                                  names=["doc_id", "item_id", "score", "end_word"])
 
         found.append(stored(texts.mapInArrow(run, "doc_id long, item_id long, score double, end_word long"), "copies"))
+        held.destroy()
     if not found:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double, end_word long")
     every = found[0]
