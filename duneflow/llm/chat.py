@@ -48,15 +48,20 @@ def _attachments(turns: Column) -> Column:
 
 
 def _visit(turn: Column, first: Column) -> Column:
-    """A turn's parts as one text; ``first`` is the number of its first attachment."""
-    parts = turn["parts"]
+    """A turn's parts as one text; ``first`` is the number of its first attachment.
 
-    def visit(part: Column, at: Column) -> Column:
-        number = first + F.size(F.filter(F.slice(parts, 1, at), lambda p: ~_is_text(p)))
-        return F.when(_is_text(part), escape(F.coalesce(part["text"], F.lit("")))).otherwise(
-            F.concat(F.lit("<"), part["type"], F.lit(":"), number.cast("string"), F.lit(">")))
+    Neighbouring text parts are escaped as one, since a control string may be
+    spread over several.
+    """
+    def state(done: Column, text: Column, number: Column) -> Column:
+        return F.struct(done.alias("done"), text.alias("text"), number.cast("int").alias("number"))
+
+    def visit(held: Column, part: Column) -> Column:
+        placeholder = F.concat(F.lit("<"), F.url_encode(part["type"]), F.lit(":"), held["number"].cast("string"), F.lit(">"))
+        return F.when(_is_text(part), state(held["done"], F.concat(held["text"], F.coalesce(part["text"], F.lit(""))), held["number"])).otherwise(
+            state(F.concat(held["done"], escape(held["text"]), placeholder), F.lit(""), held["number"] + 1))
 
-    return F.array_join(F.transform(parts, visit), "")
+    return F.aggregate(turn["parts"], state(F.lit(""), F.lit(""), first), visit, lambda held: F.concat(held["done"], escape(held["text"])))
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
