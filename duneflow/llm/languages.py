@@ -10,6 +10,8 @@ counted over all pages, each page by the probabilities that its text alone gives
 from __future__ import annotations
 
 import html
+import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,11 +28,18 @@ EVIDENCE = 60
 SMOOTHING = 5.0
 
 
+#: Lower-cases A-Z and leaves all other characters and the length as they are.
+_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+#: How a tag or comment starts. A bare < is text.
+_TAG = re.compile(r"<[A-Za-z/!?]")
+
+
 def visible_text(page: str | None) -> str:
     """Text outside tags, comments, scripts and styles. What is opened and never closed runs to the end."""
     page, at, kept = page or "", 0, []
-    low = page.lower() if len(page.lower()) == len(page) else page
-    while (tag := page.find("<", at)) >= 0:
+    low = page.translate(_LOWER)
+    while found := _TAG.search(page, at):
+        tag = found.start()
         kept.append(page[at:tag])
         closing = next((end for start, end in (("<!--", "-->"), ("<script", "</script"), ("<style", "</style")) if low.startswith(start, tag)), ">")
         end = low.find(closing, tag)
@@ -65,11 +74,14 @@ def identify_languages(pages: DataFrame, model: PairModel) -> DataFrame:
     Returns ``page_id``, ``lang``, ``probability``, ``declared`` (what the
     markup says, or empty) and ``host``. Pages without text go by the other
     evidence, and missing addresses and declarations are values like others.
+    All but ``page_id`` is null if the model knows no language.
     Other columns are ignored.
     """
     n = len(model.classes)
     if not n:
-        raise ValueError("the model knows no language")
+        # Without a labelled text no language has a name.
+        return pages.select(F.col("page_id").cast("long"), F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("probability"),
+                            F.lit(None).cast("string").alias("declared"), F.lit(None).cast("string").alias("host"))
     each = lambda of: F.array(*[of(k) for k in range(n)])
     sums = lambda: each(lambda k: F.sum(F.col("chances")[k]))
     read = stored(_read(pages, model), "page-languages")
