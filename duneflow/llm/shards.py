@@ -41,13 +41,14 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     2 and so on without gaps. Columns that already have these names are
     replaced, all others stay. Rows with one id, or with none, share a shard.
 
-    Slots are numbered in blocks of each shard, whose sizes are counted first
-    from the ids alone, so that no task holds a whole shard.
+    Slots are numbered in blocks of each shard, whose sizes are counted first,
+    so that no task holds a whole shard. Blocks go by id and text, as one id, or
+    none, may stand on many rows.
     """
     placed = (docs.drop("size", "text_crc32", "shard", "slot").select(F.struct("*").alias("row"))
               .withColumn("shard", jump_shard(F.col("row.doc_id"), shards)))
     blocks = max(1, -(-docs.count() // (shards * BLOCK_ROWS)))
-    placed = placed.withColumn("block", F.pmod(F.xxhash64(F.lit("block"), "row.doc_id"), F.lit(blocks)))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64(F.lit("block"), "row.doc_id", "row.text"), F.lit(blocks)))
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy("shard", "block").count().select(
         "shard", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
