@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duneflow.llm import (byte_pairs, chat, decontamination, edit_fingerprints, languages, mixture, near_duplicates,
-                          personal_data, quality, shards, toxicity)
+                          personal_data, picking, quality, sampling, shards, toxicity)
 
 DOCS = "doc_id long, text string"
 
@@ -285,3 +285,56 @@ def test_shards_are_stable_and_slots_gapless(spark, monkeypatch):
         assert slots == list(range(len(slots))) and len(slots) > 150
     assert {r.grown for r in got if r.grown != r.shard} == {6}
     assert all(r["size"] == (16 if r.block % 7 == 0 else 2 * r.block + 16) for r in got)
+
+
+def test_control_strings_spread_over_parts_are_escaped(spark):
+    # Made-up turns: every control string in two and in three text parts.
+    text = lambda *pieces: [("text", piece, None, None) for piece in pieces]
+    marks = ["</s>", "<s>", "[INST]", "[/INST]", "<image:0>", "<\\/s>"]
+    split = [text(m[:k], m[k:]) for m in marks for k in range(1, len(m))]
+    split += [text(m[:1], m[1:k], m[k:]) for m in marks for k in range(2, len(m))]
+    rows = [(1, at, ("user", "assistant")[at % 2], parts) for at, parts in enumerate(split)]
+    formatted = chat.format_conversations(spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts {chat.PARTS}"))
+    read = formatted.select(chat.read_turns(F.col("formatted")).alias("turns")).first().turns
+    assert [(t.role, t.text) for t in read] == [(role, "".join(p[1] for p in parts)) for _, _, role, parts in rows]
+
+
+def test_one_text_apart_under_a_crowded_key_is_sent_to_each_part_once(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP", 10)
+    members = spark.range(1000).select("id", F.lit(7).cast("long").alias("band"), F.lit(1000).cast("long").alias("size"), F.lit(b"").alias("sketch"))
+    joined = spark.range(999).select(F.col("id").alias("node"), F.lit(0).cast("long").alias("component"))
+    dealt = near_duplicates.facing(members, joined)
+    assert dealt.count() == 1000 + 100
+    assert [r.id for r in dealt.where("visits").select("id").distinct().collect()] == [999]
+
+
+def test_ids_are_picked_whatever_the_filter_lets_through(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("id % 1000 AS key", "id AS doc_id").unionByName(spark.sql("SELECT CAST(NULL AS bigint) AS key, -1L AS doc_id"))
+    wanted = spark.range(0, 1000, 7).select(F.col("id").alias("doc_id"))
+    for spots in (picking.SPOTS, 1024, 64):
+        monkeypatch.setattr(picking, "SPOTS", spots)
+        ids = picking.Ids(wanted, "ids")
+        assert ids.pick(rows, F.col("key")).count() == 3 * 143
+        assert ids.leave_out(rows, F.col("key")).count() == 3001 - 3 * 143
+    assert picking.Ids(wanted.limit(0), "none").leave_out(rows, F.col("key")).count() == 3001
+
+
+def test_long_labelled_texts_are_learned_from(spark):
+    docs = spark.createDataFrame([(k, f"{'x' * 50_000} {k}") for k in range(6)] + [(9, ""), (10, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(12)] + [(None, 1), (3, None)], "doc_id long, toxic int")
+    learned = lambda rows, chars: sampling.fitted(lambda samples: sorted(int(t[50_000:]) for t, _ in samples), docs, labels, "toxic", rows, chars)
+    assert learned(100, 10**6) == list(range(6))
+    assert len(learned(100, 1)) == 1 and len(learned(100, 50_003)) == 2
+    assert learned(0, 10**6) == []
+
+
+def test_short_items_are_found_where_they_are_rare(spark):
+    docs = [(k, "the cat sat on the mat and the dog " * 300) for k in range(200)] + [(900, "see zyx wvu here"), (901, "the cat"), (902, None)]
+    items = [(1, "Zyx wvu"), (2, "the cat"), (3, "zyx"), (4, "")]
+    found = decontamination.find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(900, 1), (900, 3), (901, 2)}
+
+
+def test_a_bare_less_than_sign_is_text():
+    assert languages.visible_text("<p>if a < b then <b>c</b></p>").split() == ["if", "a", "<", "b", "then", "c"]
+    assert "track" not in languages.visible_text("İ<SCRIPT>track()</SCRIPT>x")
