@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duneflow.llm import decontamination, mixture, near_duplicates, shards, toxicity
+from duneflow.llm.picking import Ids
 from duneflow.llm.queries import SHARDS, TARGETS, TOXIC
-from duneflow.llm.storage import stored, stored_ids
+from duneflow.llm.storage import stored
 from duneflow.sources.tables import read_table
 
 
@@ -23,16 +24,11 @@ def by_text(docs: DataFrame) -> DataFrame:
     return docs.withColumn("doc_id", F.xxhash64("text"))
 
 
-def without(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text is one of ``texts``, given by the hash in ``doc_id``."""
-    return docs.join(texts, F.xxhash64(docs["text"]) == texts["doc_id"], "left_anti")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out toxic documents."""
     model = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels", ("doc_id", "toxic")))
-    toxic = stored_ids(toxicity.score_toxicity(by_text(docs), model).where(F.col("score") >= TOXIC).select("doc_id"), "toxic")
-    return without(docs, toxic)
+    toxic = Ids(toxicity.score_toxicity(by_text(docs), model).where(F.col("score") >= TOXIC).select("doc_id"), "toxic")
+    return toxic.leave_out(docs, F.xxhash64("text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,23 +40,23 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     first = (members.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
              .select("first.row"))
-    dropped = stored_ids(members.select("row").join(first, "row", "left_anti"), "dropped-rows")
-    return rows.join(dropped, "row", "left_anti").select("doc.*")
+    dropped = Ids(members.join(first, "row", "left_anti").select(F.col("row").alias("doc_id")), "dropped-rows")
+    return dropped.leave_out(rows, F.col("row")).select("doc.*")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that hold a copy of a benchmark item."""
     items = read_table(spark, tables_dir, "benchmark", ("item_id", "text"))
-    found = stored_ids(decontamination.find_contamination(by_text(docs), items).select("doc_id"), "contaminated")
-    return without(docs, found)
+    found = Ids(decontamination.find_contamination(by_text(docs), items).select("doc_id"), "contaminated")
+    return found.leave_out(docs, F.xxhash64("text"))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents so that languages get their target shares of the tokens. Every document stays."""
-    extra = stored_ids(mixture.mix(by_text(docs), "lang", TARGETS).where("copies > 1").select("doc_id", "copies"), "copies")
-    repeats = F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)))).alias("copy")
-    return (docs.join(extra.withColumnRenamed("doc_id", "text_hash"), F.xxhash64("text") == F.col("text_hash"), "left")
-            .select(*[docs[c] for c in docs.columns], repeats).select(docs.columns))
+    extra = Ids(mixture.mix(by_text(docs), "lang", TARGETS).where("copies > 1").select("doc_id", "copies"), "copies")
+    near, far = extra.near(docs, F.xxhash64("text"))
+    repeats = F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))
+    return far.unionByName(near.join(extra.table, "doc_id", "left").select("row", repeats).select("row.*"))
 
 
 def deal_out(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
