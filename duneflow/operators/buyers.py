@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duneflow.functions.dates import iso_day, month_start, spelled_day
-from duneflow.functions.json import field_string, select_where
+from duneflow.functions.json import field_number, field_string, select_where
 from duneflow.operators.graph import components
 from duneflow.operators.messages import ORDER_PLACED, with_payload
+from duneflow.session import new_run_folder
 
 #: Longest pause within a visit.
 PAUSE = "30 minutes"
+#: Scores that one task adds up for recommendations.
+SCORES = 4_000_000
 
 
 def _id_key(c: Column) -> Column:
@@ -106,6 +109,62 @@ def products_bought_together(orders: DataFrame) -> DataFrame:
         "product_a", "product_b", "customers", "buyers_a", "buyers_b")
 
 
+def product_recommendations(orders: DataFrame, size: int = 10) -> DataFrame:
+    """The ``size`` products to suggest to each buyer, by what others who bought the same things bought.
+
+    A product scores, for each product that the buyer has, the number of buyers
+    who bought both. Each product carries the list of those bought with it,
+    itself among them, which marks what the buyer has. The lists are written
+    first: from their length follows how many scores there are to add up, and so
+    among how many tasks buyers are dealt out. While the lists are small enough
+    to be broadcast, a buyer's scores are added up and ranked where they arise.
+    """
+    spark = orders.sparkSession
+    bought = orders.select("customer_id", "product").where("customer_id is not null and product is not null").distinct()
+    one = bought.withColumnRenamed("product", "owned")
+    common = one.join(bought, "customer_id").groupBy("owned", "product").agg(F.count(F.lit(1)).alias("common"))
+    lists = common.groupBy("owned").agg(F.collect_list(F.struct("product", "common")).alias("others"))
+    folder = new_run_folder(spark, "bought-together")
+    lists.write.parquet(folder)
+    lists = spark.read.schema(lists.schema).parquet(folder)
+    buyers = F.aggregate("others", F.lit(0).cast("long"), lambda n, o: n + F.when(o["product"] == F.col("owned"), o["common"]).otherwise(0))
+    added = lists.agg(F.sum(buyers * F.size("others"))).first()[0] or 0
+    scores = (one.repartition(added // SCORES + 1, "customer_id").join(lists, "owned").select("customer_id", "owned", F.inline("others"))
+              .groupBy("customer_id", "product").agg(F.sum("common").alias("score"), F.max(F.col("owned") == F.col("product")).alias("has"))
+              .where("not has"))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product")
+    return (scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= size)
+            .select("customer_id", "rank", "product", "score"))
+
+
+def orders_by_last_page(messages: DataFrame) -> DataFrame:
+    """Views of each page, and the orders placed by customers who saw it last before.
+
+    Orders without an earlier view stand under a null ``path``. The last page is
+    first looked for among the events of the same hour, then among the last
+    pages of earlier hours, so that a customer with very many events is worked
+    on by the hour. Of views at one time the one with the greatest
+    ``message_id`` is the last, and a view comes before an order at its time.
+    """
+    payload = F.col("payload")
+    event, path = field_string(payload, "$.event"), field_string(payload, "$.path")
+    customer = field_string(payload, "$.customer_id")
+    placed, viewed = event == ORDER_PLACED, (event == "page_view") & path.isNotNull()
+    events = select_where(
+        with_payload(messages), customer.isNotNull() & (placed | viewed), "message_id", "sent_at", customer.alias("customer_id"),
+        F.when(viewed, path).alias("path"), F.when(placed, field_number(payload, "$.amount")).alias("amount")).distinct()
+    view = F.col("path").isNotNull()
+    within = Window.partitionBy("customer_id", "hour").orderBy("sent_at", ~view, "message_id")
+    hours = (events.withColumn("hour", F.floor(F.unix_seconds("sent_at") / 3600))
+             .withColumn("seen", F.last("path", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0)))
+             .groupBy("customer_id", "hour", "seen")
+             .agg(F.count_if(view).alias("views"), F.count_if(~view).alias("orders"), F.sum("amount").alias("revenue"),
+                  F.max(F.when(view, F.struct("sent_at", "message_id", "path"))).alias("latest")))
+    before = F.max("latest").over(Window.partitionBy("customer_id").orderBy("hour").rangeBetween(Window.unboundedPreceding, -1))
+    return (hours.withColumn("before", before).groupBy(F.coalesce("seen", "before.path").alias("path"))
+            .agg(*[F.sum(c).alias(c) for c in ("views", "orders", "revenue")]))
+
+
 def customer_sessions(messages: DataFrame) -> DataFrame:
     """Visits of each customer: events with no pause of more than 30 minutes between them.
 

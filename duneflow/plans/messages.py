@@ -80,6 +80,11 @@ def customer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return buyers.customer_sessions(queue_messages(spark, tables_dir))
 
 
+def orders_by_last_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages customers saw last before they ordered."""
+    return buyers.orders_by_last_page(queue_messages(spark, tables_dir))
+
+
 def search_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index the queue's messages as they stream in (the words of their string
     values), then run every saved search request on that index."""

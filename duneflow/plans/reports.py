@@ -150,3 +150,8 @@ def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many customers bought both of every two products."""
     return buyers.products_bought_together(shop_orders(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products to suggest to each buyer next."""
+    return buyers.product_recommendations(shop_orders(spark, tables_dir))
