@@ -1,16 +1,24 @@
-"""Fingerprints that stay alike while a text is edited.
-
-A text is seen as its overlapping runs of four characters. A walk reads it from
-the start: at each step it gives out the run where it stands, and a random bit,
-the same for all texts that show this run at this step, says whether it moves
-on. Two texts' walks fall into step again soon after an edit, so that few edits
-change few of the steps: edit distance has become Hamming distance, which
-sampling keeps. A fingerprint holds 64 sampled steps, a byte each.
-
-Walks start anew about every 512 characters, so that those of all texts advance
-together: each at the run with the smallest hash of the next 128, which is the
-same one if the text before has become a little longer or shorter. Sampled steps are chosen by jumps: as a text grows, a sample
-stays where it is or moves into what is new.
+"""Fingerprints that stay alike while a text is edited, and groups of edits found by them.
+
+A text is seen as its overlapping runs of four characters. A walk reads it: at
+each step it gives out the run where it stands, and a random bit, the same for
+all texts that show this run at this step, says whether it moves on. Two texts'
+walks fall into step again soon after an edit, so that few edits change few of
+the steps: edit distance has become Hamming distance, which sampling keeps. A
+fingerprint holds 128 sampled steps, a byte each, in two halves.
+
+The first half is sampled from walks that start anew about every 512
+characters, so that those of all texts advance together. Sampled steps are
+chosen by jumps: as a text grows, a sample stays where it is or moves into what
+is new. This half follows edits in place.
+
+The second half is sampled from short walks that start where the text itself
+says so: at the twelve characters with the smallest hash among those that fall
+to the sample. These places move along with the text, so that this half stands
+whole paragraphs put in front. Two texts are as alike as their better half.
+
+Edits of one text are found by bands: texts that agree in any four neighbouring
+samples are compared in full.
 """
 
 from __future__ import annotations
@@ -23,19 +31,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from duneflow.llm.near_duplicates import GROUP, _groups, _pairs, _part, _runs, facing
+from duneflow.llm.storage import stored
+from duneflow.operators.graph import components
+
+#: Samples of each half.
 SAMPLES = 64
 STRETCH = 512
 STEPS = 2 * STRETCH
 SEARCHED = 128
 RUN = 4
+#: Steps of the walks from places that the text chooses, and about how many places each sample chooses among in a long text.
+SHORT_STEPS, CHOICE = 16, 16
 #: Sampled steps that form one band, and the likeness from which texts count as edits of each other.
 BAND = 4
-ALIKE = 0.3
+ALIKE = 0.75
+#: The fingerprint of an empty text.
+EMPTY = "00" * 2 * SAMPLES
 
 _random = np.random.default_rng(77)
 _COIN = _random.integers(0, 2**63, STEPS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE = _random.integers(0, 2**63, RUN, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LATER = _random.integers(0, 2, SAMPLES)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _jumps() -> np.ndarray:
@@ -48,6 +66,8 @@ def _jumps() -> np.ndarray:
 
 
 _JUMPS = _jumps()
+_ANCHOR = _random.integers(0, 2**63, 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SHORT = _random.integers(0, SHORT_STEPS, SAMPLES)
 
 
 def _gram_hashes(codes: np.ndarray) -> np.ndarray:
@@ -58,17 +78,35 @@ def _gram_hashes(codes: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def _anchors(hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each sample the place in a text of ``n`` characters where its short walk starts, and a hash of what stands there.
+
+    ``hashes`` are those of the text's runs and of ``2 * RUN`` more. A sample to which no place falls shares that of another.
+    """
+    mixed = sum(hashes[k * RUN : k * RUN + n] * _ANCHOR[k] for k in range(3))
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * _MIX
+    mixed ^= mixed >> np.uint64(29)
+    few = SAMPLES * CHOICE
+    near = np.flatnonzero(mixed < np.uint64(2**64 // int(n) * few)) if n > few else np.arange(n)
+    if not len(near):
+        near = mixed.argmin(keepdims=True)
+    near = near[mixed[near].argsort(kind="stable")]
+    samples, first = np.unique(mixed[near] % np.uint64(SAMPLES), return_index=True)
+    places = near[first[np.searchsorted(samples, np.arange(SAMPLES, dtype=np.uint64)) % len(samples)]]
+    return places, mixed[places]
+
+
 def fingerprints(texts: list[str | None]) -> list[str]:
     """Fingerprints of whole texts as hexadecimal text; null counts as empty."""
     coded = [np.frombuffer((t or "").encode("utf-32-le", "surrogatepass"), np.uint32) for t in texts]
     lengths = np.array([len(c) for c in coded])
-    result = np.zeros((len(texts), SAMPLES), np.uint8)
+    result = np.zeros((len(texts), 2 * SAMPLES), np.uint8)
     rows = np.flatnonzero(lengths)
     if not len(rows):
         return [r.tobytes().hex() for r in result]
-    gap = np.zeros(RUN, np.uint32)
+    gap = np.zeros(3 * RUN, np.uint32)
     hashes = _gram_hashes(np.concatenate([x for r in rows for x in (coded[r], gap)]).astype(np.uint64))
-    firsts = np.concatenate([[0], (lengths[rows] + RUN).cumsum()[:-1]])
+    firsts = np.concatenate([[0], (lengths[rows] + len(gap)).cumsum()[:-1]])
 
     chosen = np.stack([jumps[np.searchsorted(jumps, lengths[rows] - 1, side="right") - 1] for jumps in _JUMPS], axis=1)
     step = 2 * (chosen % STRETCH) + _LATER
@@ -87,7 +125,16 @@ def fingerprints(texts: list[str | None]) -> list[str]:
         taken[now] = here[walk_of[now]] >> np.uint64(7)
         at += ((here * _COIN[t]) >> np.uint64(63)).astype(np.int64)
         np.minimum(at, last, out=at)
-    result[rows] = taken.reshape(len(rows), SAMPLES)
+    result[rows, :SAMPLES] = taken.reshape(len(rows), SAMPLES)
+
+    chosen = [_anchors(hashes[start : start + n + 2 * RUN], n) for start, n in zip(firsts, lengths[rows])]
+    at, known = np.stack([c[0] for c in chosen]) + firsts[:, None], np.stack([c[1] for c in chosen])
+    last, taken = (firsts + lengths[rows])[:, None], np.zeros(at.shape, np.uint8)
+    for t in range(SHORT_STEPS):
+        here = hashes[at]
+        taken[:, _SHORT == t] = ((here ^ known) >> np.uint64(7))[:, _SHORT == t]
+        at = np.minimum(at + ((here * _COIN[t]) >> np.uint64(63)).astype(np.int64), last)
+    result[rows, SAMPLES:] = taken
     return [r.tobytes().hex() for r in result]
 
 
@@ -98,25 +145,89 @@ def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of the sampled steps, from 0 to 1, in which two fingerprints agree."""
-    return F.size(F.filter(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), lambda i: F.substr(
-        one, 2 * i + 1, F.lit(2)) == F.substr(other, 2 * i + 1, F.lit(2)))) / F.lit(float(SAMPLES))
-
-
-def edited_copies(docs: DataFrame) -> DataFrame:
-    """Point documents (``doc_id``, ``text``) at an earlier one that they are an edit of.
-
-    Fingerprints are cut into bands, and each document is compared with the
-    first one under each of its band keys, not with all others there. Returns
-    ``doc_id``, ``original`` and their ``likeness``, a row for each of these
-    whose likeness is ``ALIKE`` or more. Null and empty texts are no copies.
+    """Share of the sampled steps, from 0 to 1, in which two fingerprints agree, in the half where more do."""
+    def agreeing(first: int) -> Column:
+        return F.size(F.filter(F.sequence(F.lit(first), F.lit(first + SAMPLES - 1)), lambda i: F.substr(
+            one, 2 * i + 1, F.lit(2)) == F.substr(other, 2 * i + 1, F.lit(2))))
+
+    return F.greatest(agreeing(0), agreeing(SAMPLES)) / F.lit(float(SAMPLES))
+
+
+def _alike(one: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """Whether a fingerprint, as bytes, is an edit of each of many."""
+    return (one == many).reshape(len(many), 2, SAMPLES).sum(axis=2).max(axis=1) >= ALIKE * SAMPLES
+
+
+def _prints(frame: pd.DataFrame) -> np.ndarray:
+    return np.frombuffer(b"".join(frame["sketch"]), np.uint8).reshape(len(frame), -1)
+
+
+def _together(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links that join all fingerprints of a group which chains of alike ones can join."""
+    keys = ["band", "part"]
+    for frame in _groups(frames, keys):
+        ids, prints, ones, others = frame["id"].to_numpy(), _prints(frame), [], []
+        for start, end in _runs(frame, keys):
+            left, reached = np.arange(start, end), []
+            while len(left):
+                if not reached:
+                    reached, left = [left[0]], left[1:]
+                at = reached.pop()
+                near = _alike(prints[at], prints[left])
+                found, left = left[near], left[~near]
+                ones.extend([ids[at]] * len(found))
+                others.extend(ids[found])
+                reached.extend(found)
+        yield _pairs(ones, others)
+
+
+def _apart(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links between visitors of a group and its residents from other components, one for each of these."""
+    keys = ["band", "part", "visitors"]
+    for frame in _groups(frames, keys):
+        prints, ids, component = _prints(frame), frame["id"].to_numpy(), frame["component"].to_numpy()
+        visits, ones, others = frame["visits"].to_numpy(), [], []
+        for start, end in _runs(frame, keys):
+            rows = np.arange(start, end)
+            residents = rows[~visits[start:end]]
+            for at in rows[visits[start:end]]:
+                near = residents[component[residents] != component[at]]
+                near = near[_alike(prints[at], prints[near])]
+                near = near[np.unique(component[near], return_index=True)[1]]
+                ones.extend([ids[at]] * len(near))
+                others.extend(ids[near])
+        yield _pairs(ones, others)
+
+
+def group_edits(marked: DataFrame) -> DataFrame:
+    """Add to rows with a ``doc_id`` and a ``fingerprint`` the ``group_id`` of the texts that are edits of each other.
+
+    Two texts are linked if they are alike by ``ALIKE`` or more and agree in one
+    band; nearly all that are alike do. A group is what chains of links join, and is named by its smallest
+    ``doc_id``. Equal fingerprints count once. All texts under a band key are
+    compared, in groups of bounded size, unless links have joined them already.
+    Empty texts are linked with nothing. Rows without an id get the group of the
+    others with their fingerprint, or none. Repeated rows repeat in the result,
+    and an earlier ``group_id`` is replaced.
     """
-    marked = docs.where(F.length("text") > 0).select("doc_id", fingerprint("text").alias("fingerprint"))
+    marked = marked.drop("group_id")
+    distinct = stored(marked.where((F.col("fingerprint") != EMPTY) & F.col("doc_id").isNotNull())
+                      .groupBy("fingerprint").agg(F.min(F.col("doc_id").cast("long")).alias("id")), "distinct-fingerprints")
     width = 2 * BAND
-    keys = F.transform(F.sequence(F.lit(0), F.lit(SAMPLES // BAND - 1)), lambda i: F.concat_ws(
-        ":", i, F.substr("fingerprint", i * width + 1, F.lit(width))))
-    banded = marked.select("doc_id", "fingerprint", F.explode(keys).alias("band"))
-    first = banded.groupBy("band").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"), F.count("*").alias("size")).where("size > 1")
-    return (banded.join(first, "band").where(F.col("doc_id") != F.col("first.doc_id"))
-            .select("doc_id", F.col("first.doc_id").alias("original"), "fingerprint", F.col("first.fingerprint").alias("other")).distinct()
-            .select("doc_id", "original", likeness(F.col("fingerprint"), F.col("other")).alias("likeness")).where(F.col("likeness") >= ALIKE))
+    keys = F.transform(F.sequence(F.lit(0), F.lit(2 * SAMPLES // BAND - 1)), lambda i: F.xxhash64(
+        i, F.substr("fingerprint", i * width + 1, F.lit(width))))
+    banded = distinct.select("id", F.explode(keys).alias("band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(banded.join(shared, "band").join(distinct.select("id", F.unhex("fingerprint").alias("sketch")), "id"), "shared-bands")
+    links = stored(members.select("band", _part(F.ceil(F.col("size") / GROUP)).alias("part"), "id", "sketch")
+                   .repartition("band", "part").sortWithinPartitions("band", "part")
+                   .mapInPandas(_together, "a long, b long").distinct(), "edit-links")
+    joined = components(links, "a", "b")
+    places = ["band", "part", "visitors"]
+    more = stored(facing(members.where(F.col("size") > GROUP), joined).repartition(*places).sortWithinPartitions(*places)
+                  .mapInPandas(_apart, "a long, b long").distinct(), "further-edit-links")
+    if not more.isEmpty():
+        joined = components(links.unionByName(more), "a", "b")
+    groups = distinct.join(joined.withColumnRenamed("node", "id"), "id", "left").select(
+        "fingerprint", F.coalesce("component", "id").alias("group_id"))
+    return marked.join(groups, "fingerprint", "left").withColumn("group_id", F.coalesce("group_id", F.col("doc_id").cast("long")))

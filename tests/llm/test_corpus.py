@@ -9,6 +9,7 @@ import string
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,7 +62,6 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, group):
 
 
 def test_odd_sketches_estimate_similarity():
-    import numpy as np
     rng = np.random.default_rng(1)
     both, one, other = (rng.integers(0, 2**63, n, dtype=np.uint64) for n in (800, 100, 100))
     a, b = (np.frombuffer(near_duplicates.odd_sketch(near_duplicates.minhash(np.concatenate([both, x]))), np.uint64) for x in (one, other))
@@ -78,7 +78,7 @@ def test_empty_tables(spark):
     assert personal_data.personal_data_digests(none).count() == 0
     assert shards.assign_shards(none, 3).count() == 0
     assert mixture.mix(none.withColumn("lang", F.lit(None).cast("string")), "lang", {}).count() == 0
-    assert edit_fingerprints.edited_copies(none).count() == 0
+    assert edit_fingerprints.group_edits(none.withColumnRenamed("text", "fingerprint")).count() == 0
     assert chat.format_conversations(spark.createDataFrame([], f"conv_id long, turn long, role string, parts {chat.PARTS}")).count() == 0
 
 
@@ -106,7 +106,6 @@ def test_items_cut_off_by_the_start_of_a_text_are_found(spark, cut):
 
 
 def test_alignment_matches_the_plain_recurrence():
-    import numpy as np
     rng = random.Random(4)
     for _ in range(50):
         a, b = ([rng.randint(0, 4) for _ in range(rng.randint(1, 12))] for _ in range(2))
@@ -181,7 +180,50 @@ def test_fingerprints_follow_edits(spark):
     alike = {(r.doc_id, r.o): r.l for r in marked.crossJoin(other).select("doc_id", "o", edit_fingerprints.likeness(F.col("f"), F.col("g")).alias("l")).collect()}
     assert all(alike[k, k] == 1 and alike[k, 100 + k] > 0.3 and alike[k, (k + 1) % 12] < 0.2 for k in range(12))
     assert alike[200, 201] == 1
-    assert {(r.doc_id, r.original) for r in edit_fingerprints.edited_copies(docs).collect()} == {(100 + k, k) for k in range(12)}
+    groups = edit_fingerprints.group_edits(marked.withColumnRenamed("f", "fingerprint").withColumn("group_id", F.lit("x"))).collect()
+    assert {r.doc_id: r.group_id for r in groups} == {**{k: k for k in (*range(12), 200, 201, 202)}, **{100 + k: k for k in range(12)}}
+
+
+def agreement(one: str, other: str) -> float:
+    halves = np.frombuffer(bytes.fromhex(one), np.uint8).reshape(2, -1) == np.frombuffer(bytes.fromhex(other), np.uint8).reshape(2, -1)
+    return halves.mean(axis=1).max()
+
+
+@pytest.mark.parametrize("added", [50, 150, 300, 3000])
+def test_fingerprints_stand_text_put_in_front(added):
+    rng = random.Random(added)
+    texts = [sentences(rng, n) for n in (300, 1000, 20_000)]
+    front = sentences(rng, 1000)[:added]
+    for text in texts:
+        one, other = edit_fingerprints.fingerprints([text, front + text])
+        assert agreement(one, other) > 0.8 * len(text) / (len(text) + added) - 0.1
+
+
+def test_fingerprints_do_not_depend_on_neighbouring_texts():
+    texts = ["a", "ab", "same words", "x" * 50_000, "", None, "\U0001f600 one", sentences(random.Random(4), 900)]
+    assert edit_fingerprints.fingerprints(texts) == [edit_fingerprints.fingerprints([t])[0] for t in texts]
+
+
+@pytest.mark.parametrize("group", [512, 8])
+def test_edit_groups_match_all_pairs(spark, monkeypatch, group):
+    """Many texts share their first half, so that unlike ones crowd under the same band keys."""
+    for module in (edit_fingerprints, near_duplicates):
+        monkeypatch.setattr(module, "GROUP", group)
+    rng = random.Random(21)
+    header, texts = sentences(rng, 60), []
+    for _ in range(15):
+        base = header + " " + sentences(rng, 80)
+        texts += [base, *(edited(rng, base, rng.randint(1, 4)) for _ in range(rng.randint(0, 5)))]
+    prints = edit_fingerprints.fingerprints(texts)
+    group_of = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if agreement(prints[a], prints[b]) >= edit_fingerprints.ALIKE:
+                low, high = sorted((group_of[a], group_of[b]))
+                group_of = [low if g == high else g for g in group_of]
+    found = edit_fingerprints.group_edits(spark.createDataFrame(list(enumerate(prints)), "doc_id long, fingerprint string")).collect()
+    assert {r.doc_id: r.group_id for r in found} == dict(enumerate(group_of))
+    assert 1 < len(set(group_of)) < len(texts)
 
 
 def test_quality_is_learned_from_bytes():
