@@ -46,8 +46,6 @@ SHORT_STEPS, CHOICE = 16, 16
 #: Sampled steps that form one band, and the likeness from which texts count as edits of each other.
 BAND = 4
 ALIKE = 0.75
-#: The fingerprint of an empty text.
-EMPTY = "00" * 2 * SAMPLES
 
 _random = np.random.default_rng(77)
 _COIN = _random.integers(0, 2**63, STEPS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -200,7 +198,7 @@ def _apart(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def group_edits(marked: DataFrame) -> DataFrame:
-    """Add to rows with a ``doc_id`` and a ``fingerprint`` the ``group_id`` of the texts that are edits of each other.
+    """Add to rows with a ``doc_id`` and a ``fingerprint``, here as bytes (``unhex``), the ``group_id`` of the texts that are edits of each other.
 
     Two texts are linked if they are alike by ``ALIKE`` or more and agree in one
     band; nearly all that are alike do. A group is what chains of links join, and is named by its smallest
@@ -211,14 +209,13 @@ def group_edits(marked: DataFrame) -> DataFrame:
     and an earlier ``group_id`` is replaced.
     """
     marked = marked.drop("group_id")
-    distinct = stored(marked.where((F.col("fingerprint") != EMPTY) & F.col("doc_id").isNotNull())
+    distinct = stored(marked.where((F.col("fingerprint") != F.unhex(F.lit("00" * 2 * SAMPLES))) & F.col("doc_id").isNotNull())
                       .groupBy("fingerprint").agg(F.min(F.col("doc_id").cast("long")).alias("id")), "distinct-fingerprints")
-    width = 2 * BAND
     keys = F.transform(F.sequence(F.lit(0), F.lit(2 * SAMPLES // BAND - 1)), lambda i: F.xxhash64(
-        i, F.substr("fingerprint", i * width + 1, F.lit(width))))
+        i, F.substr("fingerprint", i * BAND + 1, F.lit(BAND))))
     banded = distinct.select("id", F.explode(keys).alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(banded.join(shared, "band").join(distinct.select("id", F.unhex("fingerprint").alias("sketch")), "id"), "shared-bands")
+    members = stored(banded.join(shared, "band").join(distinct.select("id", F.col("fingerprint").alias("sketch")), "id"), "shared-bands")
     links = stored(members.select("band", _part(F.ceil(F.col("size") / GROUP)).alias("part"), "id", "sketch")
                    .repartition("band", "part").sortWithinPartitions("band", "part")
                    .mapInPandas(_together, "a long, b long").distinct(), "edit-links")

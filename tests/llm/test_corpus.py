@@ -78,7 +78,7 @@ def test_empty_tables(spark):
     assert personal_data.personal_data_digests(none).count() == 0
     assert shards.assign_shards(none, 3).count() == 0
     assert mixture.mix(none.withColumn("lang", F.lit(None).cast("string")), "lang", {}).count() == 0
-    assert edit_fingerprints.group_edits(none.withColumnRenamed("text", "fingerprint")).count() == 0
+    assert edit_fingerprints.group_edits(none.select("doc_id", F.unhex("text").alias("fingerprint"))).count() == 0
     assert chat.format_conversations(spark.createDataFrame([], f"conv_id long, turn long, role string, parts {chat.PARTS}")).count() == 0
 
 
@@ -180,7 +180,7 @@ def test_fingerprints_follow_edits(spark):
     alike = {(r.doc_id, r.o): r.l for r in marked.crossJoin(other).select("doc_id", "o", edit_fingerprints.likeness(F.col("f"), F.col("g")).alias("l")).collect()}
     assert all(alike[k, k] == 1 and alike[k, 100 + k] > 0.3 and alike[k, (k + 1) % 12] < 0.2 for k in range(12))
     assert alike[200, 201] == 1
-    groups = edit_fingerprints.group_edits(marked.withColumnRenamed("f", "fingerprint").withColumn("group_id", F.lit("x"))).collect()
+    groups = edit_fingerprints.group_edits(marked.select("doc_id", F.unhex("f").alias("fingerprint")).withColumn("group_id", F.lit("x"))).collect()
     assert {r.doc_id: r.group_id for r in groups} == {**{k: k for k in (*range(12), 200, 201, 202)}, **{100 + k: k for k in range(12)}}
 
 
@@ -221,7 +221,7 @@ def test_edit_groups_match_all_pairs(spark, monkeypatch, group):
             if agreement(prints[a], prints[b]) >= edit_fingerprints.ALIKE:
                 low, high = sorted((group_of[a], group_of[b]))
                 group_of = [low if g == high else g for g in group_of]
-    found = edit_fingerprints.group_edits(spark.createDataFrame(list(enumerate(prints)), "doc_id long, fingerprint string")).collect()
+    found = edit_fingerprints.group_edits(spark.createDataFrame([(k, bytes.fromhex(p)) for k, p in enumerate(prints)], "doc_id long, fingerprint binary")).collect()
     assert {r.doc_id: r.group_id for r in found} == dict(enumerate(group_of))
     assert 1 < len(set(group_of)) < len(texts)
 
