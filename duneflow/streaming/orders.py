@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duneflow.sources.tables import stream_files
 from duneflow.streaming.queue import _changelog_table
-from duneflow.session import configure
 
 ORDER_SCHEMA = ("order_id string, customer_id string, product string, amount double, "
                 "order_date string")
@@ -15,13 +15,7 @@ REVENUE_SCHEMA = "country string, orders bigint, revenue double"
 
 def read_orders(spark: SparkSession, folder: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    configure(spark)
-    reader = spark.readStream.schema(ORDER_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return stream_files(spark, folder, ORDER_SCHEMA, file_glob, max_files_per_trigger)
 
 
 def revenue_by_country(orders: DataFrame, customers: DataFrame, table: str,

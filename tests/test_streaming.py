@@ -11,7 +11,8 @@ from conftest import ODD, SMALL
 from pyspark.sql import functions as F
 
 from duneflow.operators.sales import revenue_by_country, wide_orders
-from duneflow.sources.tables import queue_messages, shop_customers, shop_orders
+from duneflow.plans.messages import search_messages
+from duneflow.sources.tables import queue_messages, search_requests, shop_customers, shop_orders
 from duneflow.streaming import orders as order_stream
 from duneflow.streaming import queue as q
 
@@ -152,3 +153,22 @@ def test_enqueue_keeps_caller_ids_and_makes_missing_ones(spark, scratch):
                                    "message_id string, queue_name string, body string")
     got = {r["body"]: r["message_id"] for r in q.enqueue(bodies, f"{scratch}/queue").collect()}
     assert got['{"event": "signup"}'] == "mine-1" and got["plain text"] not in (None, "mine-1")
+
+
+def test_a_streamed_table_is_a_file_or_a_folder_of_files(spark, scratch):
+    rows = queue_messages(spark, SMALL)
+    rows.repartition(3).write.parquet(f"{scratch}/queue_messages.parquet")
+    shop_orders(spark, SMALL).repartition(3).write.parquet(f"{scratch}/shop_orders.parquet")
+    for name, tables in (("file", SMALL), ("folder", scratch)):
+        taken = q.consume(q.read_queue(spark, tables, "queue_messages.parquet"), f"{scratch}/{name}/out", f"{scratch}/{name}/seen")
+        assert taken.count() == rows.count() and taken.exceptAll(rows).isEmpty()
+        orders = order_stream.read_orders(spark, tables, "shop_orders.parquet")
+        totals = order_stream.revenue_by_country(orders, shop_customers(spark, SMALL), f"{scratch}/{name}/revenue", f"{scratch}/{name}/ck")
+        assert totals.agg(F.sum("orders")).first()[0] == wide_orders(shop_orders(spark, SMALL), shop_customers(spark, SMALL)).count()
+
+
+def test_messages_of_a_table_in_several_files_are_searched(spark, scratch):
+    queue_messages(spark, SMALL).repartition(3).write.parquet(f"{scratch}/queue_messages.parquet")
+    search_requests(spark, SMALL).write.parquet(f"{scratch}/search_requests.parquet")
+    hits = lambda tables: sorted((r.request_id, r["rank"], r.doc_id, r.total_hits) for r in search_messages(spark, tables).collect())
+    assert hits(scratch) == hits(SMALL) != []
