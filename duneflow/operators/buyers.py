@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from duneflow.session import new_run_folder
 #: Longest pause within a visit.
 PAUSE = "30 minutes"
 #: Scores that one task adds up for recommendations.
-SCORES = 4_000_000
+WORK = 32_000_000
 
 
 def _id_key(c: Column) -> Column:
@@ -109,32 +111,81 @@ def products_bought_together(orders: DataFrame) -> DataFrame:
         "product_a", "product_b", "customers", "buyers_a", "buyers_b")
 
 
-def product_recommendations(orders: DataFrame, size: int = 10) -> DataFrame:
+def _suggest(size: int):
+    """A function that ranks the candidates of a block of buyers, given the lists of what is bought together."""
+    def suggest(buyers: pa.Table, lists: pa.Table) -> pa.Table:
+        products = lists["others"].combine_chunks()
+        numbers, items = np.unique(products.flatten().to_numpy(), return_inverse=True)
+        cuts = products.value_lengths().to_numpy().cumsum()[:-1]
+        entries = zip(np.split(items, cuts), np.split(lists["counts"].combine_chunks().flatten().to_numpy(), cuts))
+        together = dict(zip(lists["owned"].to_pylist(), entries))
+        places = dict(zip(numbers.tolist(), range(len(numbers))))
+        scores, found = np.zeros(len(numbers), np.int64), []
+        for row, basket in enumerate(buyers["basket"].to_pylist() if together else ()):
+            held = [together[owned] for owned in basket if owned in together]
+            for item, count in held:
+                scores[item] += count
+            scores[[places[owned] for owned in basket if owned in places]] = 0
+            if 8 * sum(len(item) for item, _ in held) > len(scores):
+                item = scores.nonzero()[0]
+            else:
+                item = np.unique(np.concatenate([np.empty(0, np.int64), *[item for item, _ in held]]))
+                item = item[scores[item] > 0]
+            score = scores[item]
+            scores[item] = 0
+            if len(item) > size:
+                best = score >= np.partition(score, -size)[-size]
+                item, score = item[best], score[best]
+            first = (-score).argsort(kind="stable")[:size]
+            found.append((row, item[first], score[first]))
+        sizes = np.array([len(item) for _, item, _ in found], np.int64)
+        rows = np.repeat(np.array([row for row, _, _ in found], np.int64), sizes)
+        item, score = (np.concatenate([np.empty(0, np.int64), *[f[k] for f in found]]) for k in (1, 2))
+        rank = np.arange(1, len(rows) + 1) - np.repeat(sizes.cumsum() - sizes, sizes)
+        return pa.table({"customer_id": buyers["customer_id"].take(pa.array(rows)), "rank": rank.astype(np.int32), "number": numbers[item], "score": score})
+
+    return suggest
+
+
+def product_recommendations(orders: DataFrame, size: int = 10, work: int = WORK) -> DataFrame:
     """The ``size`` products to suggest to each buyer, by what others who bought the same things bought.
 
     A product scores, for each product that the buyer has, the number of buyers
-    who bought both. Each product carries the list of those bought with it,
-    itself among them, which marks what the buyer has. The lists are written
-    first: from their length follows how many scores there are to add up, and so
-    among how many tasks buyers are dealt out. While the lists are small enough
-    to be broadcast, a buyer's scores are added up and ranked where they arise.
+    who bought both. Products are numbered in their order, so that numbers break
+    ties. Each has a list of those bought with it. Buyers are dealt out to blocks
+    of about ``work`` scores, and each block gets the lists of what its buyers
+    have, once. Should all lists together be longer than that, each block is
+    worked on in parts that hold the lists' entries for some of the products.
     """
     spark = orders.sparkSession
+    run = new_run_folder(spark, "recommendations")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{run}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{run}/{name}")
+
     bought = orders.select("customer_id", "product").where("customer_id is not null and product is not null").distinct()
-    one = bought.withColumnRenamed("product", "owned")
-    common = one.join(bought, "customer_id").groupBy("owned", "product").agg(F.count(F.lit(1)).alias("common"))
-    lists = common.groupBy("owned").agg(F.collect_list(F.struct("product", "common")).alias("others"))
-    folder = new_run_folder(spark, "bought-together")
-    lists.write.parquet(folder)
-    lists = spark.read.schema(lists.schema).parquet(folder)
-    buyers = F.aggregate("others", F.lit(0).cast("long"), lambda n, o: n + F.when(o["product"] == F.col("owned"), o["common"]).otherwise(0))
-    added = lists.agg(F.sum(buyers * F.size("others"))).first()[0] or 0
-    scores = (one.repartition(added // SCORES + 1, "customer_id").join(lists, "owned").select("customer_id", "owned", F.inline("others"))
-              .groupBy("customer_id", "product").agg(F.sum("common").alias("score"), F.max(F.col("owned") == F.col("product")).alias("has"))
-              .where("not has"))
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product")
-    return (scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= size)
-            .select("customer_id", "rank", "product", "score"))
+    products = written(bought.select("product").distinct().sort("product").withColumn("number", F.monotonically_increasing_id()), "products")
+    baskets = written(bought.join(products, "product").groupBy("customer_id").agg(F.collect_list("number").alias("basket")), "baskets")
+    common = written(baskets.select("basket", F.explode("basket").alias("owned")).select("owned", F.explode("basket").alias("other"))
+                     .groupBy("owned", "other").agg(F.count(F.lit(1)).alias("common")), "common")
+    lengths = common.groupBy("owned").agg(F.count(F.lit(1)).alias("entries"), F.max(F.when(F.col("owned") == F.col("other"), F.col("common"))).alias("buyers"))
+    # Besides its scores, a purchase takes the time and memory of about 64 more.
+    entries, scores = lengths.agg(F.coalesce(F.sum("entries"), F.lit(0)), F.coalesce(F.sum(F.col("buyers") * (F.col("entries") + 64)), F.lit(0))).first()
+    parts, blocks = entries // work + 1, scores // work + 1
+
+    lists = common.withColumn("part", F.pmod(F.xxhash64("other"), F.lit(parts))).groupBy("owned", "part").agg(
+        F.collect_list(F.struct("other", "common")).alias("list")).select("owned", "part", F.col("list.other").alias("others"), F.col("list.common").alias("counts"))
+    dealt = baskets.withColumn("block", F.pmod(F.xxhash64("customer_id"), F.lit(blocks)))
+    needed = dealt.select("block", F.explode("basket").alias("owned")).distinct().join(lists, "owned").toDF("owned", "block", "part", "others", "counts")
+    asked = dealt.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    keys = ["block", "part"]
+    one, other = (df.repartition(blocks * parts, *keys).groupBy(*keys) for df in (asked, needed))
+    best = one.cogroup(other).applyInArrow(_suggest(size), "customer_id string, rank int, number long, score long")
+    if parts > 1:
+        order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "number")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size)
+    return best.join(products, "number").select("customer_id", "rank", "product", "score")
 
 
 def orders_by_last_page(messages: DataFrame) -> DataFrame:
