@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Most rows of a file. Values may hold line breaks, so that a file is read by one task.
+FILE_ROWS = 250_000
+
 _OPTIONS = {
     "quote": '"',
     "escape": '"',
@@ -48,7 +51,7 @@ def as_text(df: DataFrame) -> DataFrame:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
-    """Write ``df`` as delimited text with one header line per file.
+    """Write ``df`` as delimited text with one header line per file, of ``FILE_ROWS`` rows at most.
 
     Existing data at ``path`` is an error unless ``mode`` says otherwise. An
     empty value is an empty field, but ``""`` where it is all of its row: readers
@@ -56,7 +59,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "error
     empty = '""' if len(df.columns) == 1 else ""
     (as_text(df).write.mode(mode).options(**_OPTIONS)
      .option("sep", sep).option("header", "true").option("quoteAll", "false")
-     .option("nullValue", "").option("emptyValue", empty).csv(path))
+     .option("nullValue", "").option("emptyValue", empty).option("maxRecordsPerFile", FILE_ROWS).csv(path))
 
 
 def read_delimited(spark: SparkSession, path: str, columns: list[str], sep: str = ",") -> DataFrame:

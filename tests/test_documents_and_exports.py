@@ -16,7 +16,7 @@ from duneflow.operators import documents as docs_op
 from duneflow.operators import search
 from duneflow.plans import batch, documents, reports
 from duneflow.sources import document_store as store
-from duneflow.sources.export import export_delimited
+from duneflow.sources.export import FILE_ROWS, export_delimited
 
 T = dt.datetime(2025, 3, 1)
 PUT_SCHEMA = "index_name string, doc_id string, version bigint, put_at timestamp, source string"
@@ -198,3 +198,9 @@ def test_approx_distinct_authors_within_five_percent(spark):
     for country, n in got.items():
         exact = len(authors[country])
         assert abs(n - exact) <= max(1, 0.05 * exact), country
+
+
+def test_exports_of_many_rows_are_several_files(spark, scratch):
+    rows = spark.range(2 * FILE_ROWS + 1).coalesce(1)
+    back = export_delimited(rows, f"{scratch}/export")
+    assert len(back.inputFiles()) == 3 and back.select(F.count_distinct("id")).first()[0] == 2 * FILE_ROWS + 1
