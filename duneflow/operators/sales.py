@@ -1,8 +1,8 @@
 """The wide order table and the sales reports over it.
 
 The wide table is orders inner-joined to customers on exactly equal
-``customer_id``. No join strategy is forced: customers grow with the data, so
-Spark broadcasts them only while their measured size is under the broadcast
+``customer_id``. No strategy is forced on that join: customers grow with the
+data, so Spark broadcasts them only while their measured size is under the broadcast
 threshold and otherwise plans a sort-merge join, whose skewed partitions (one
 trading account places a large share of all orders) adaptive execution splits.
 """
@@ -120,10 +120,13 @@ def unmatched_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders the inner join drops, with ``null_customer_id`` or ``unknown_customer_id``.
 
     An anti join keeps each order row at most once, however many customer rows
-    share an id, and keeps orders whose key is null.
+    share an id, and keeps orders whose key is null. Known ids are held in a hash
+    table and orders pass by it, so that the many orders of one account are never
+    sorted; those without an id are spread over all tasks.
     """
-    known = customers.select("customer_id")
-    dropped = orders.join(known, "customer_id", "left_anti")
+    known = customers.select("customer_id", F.lit(0).cast("long").alias("spread")).hint("shuffle_hash")
+    spread = F.when(F.col("customer_id").isNull(), F.xxhash64("order_id")).otherwise(0)
+    dropped = orders.withColumn("spread", spread).join(known, ["customer_id", "spread"], "left_anti")
     reason = F.when(F.col("customer_id").isNull(), F.lit("null_customer_id")).otherwise(
         F.lit("unknown_customer_id"))
     return dropped.select("order_id", "customer_id", "product", "amount", "order_date",

@@ -123,6 +123,19 @@ def test_hot_customer_partition_is_split(spark):
     assert "SortMergeJoin(skew=true)" in plan and "AQEShuffleRead skewed" in plan
 
 
+def test_unmatched_orders_are_found_without_sorting_orders(spark):
+    from duneflow.sources.tables import shop_customers, shop_orders
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dropped = sales.unmatched_orders(shop_orders(spark, SMALL), shop_customers(spark, SMALL))
+        dropped.collect()
+        plan = plan_text(dropped)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def test_search_filters_tokens_to_query_terms_before_aggregating(spark):
     plan = plan_text(documents.batch_search(spark, SMALL))
     semi = [line for line in plan.split("\n") if "LeftSemi" in line]
